@@ -237,16 +237,14 @@ def session_timeout_sweep(events: DataFrame, timeouts: Sequence[int] = (5, 10, 1
     w = Window.partitionBy("user_id").orderBy("block")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     blocks = minute_blocks(events).withColumn("prev_last", F.lag("last_ts").over(w))
+    for t in timeouts:
+        opens = _starts_session(F.col("prev_last"), F.col("first_ts"), t, gap_mode)
+        blocks = blocks.withColumn(f"k_{int(t)}", F.sum(opens).over(running))
     per_timeout = F.array(*[
-        F.struct(
-            F.lit(int(t)).alias("timeout_minutes"),
-            F.sum(_starts_session(F.col("prev_last"), F.col("first_ts"), t, gap_mode))
-            .over(running).alias("k"),
-        )
+        F.struct(F.lit(int(t)).alias("timeout_minutes"), F.col(f"k_{int(t)}").alias("k"))
         for t in timeouts
     ])
-    exploded = blocks.select("user_id", "total_events", "purchases",
-                             F.inline(per_timeout))
+    exploded = blocks.select("user_id", "total_events", "purchases", F.inline(per_timeout))
     sessions = exploded.groupBy("timeout_minutes", "user_id", "k").agg(
         F.sum("total_events").alias("total_events"),
         (F.sum("purchases") > 0).alias("converted"),

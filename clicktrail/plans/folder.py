@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicktrail.operators import affinity as af
 from clicktrail.operators import funnel as fn
 from clicktrail.operators import profile as pf
 from clicktrail.operators import reports as rp
@@ -114,3 +115,33 @@ def approx_event_profile(spark, data_dir):
 
 def approx_daily_active_users(spark, data_dir):
     return pf.approx_daily_active_users(events_at(spark, data_dir))
+
+
+# Product affinity
+
+def user_products(spark, data_dir):
+    return af.user_products(events_at(spark, data_dir))
+
+
+def product_support(spark, data_dir):
+    return af.product_support(af.user_products(events_at(spark, data_dir)))
+
+
+def product_cooccurrence(spark, data_dir):
+    return af.product_cooccurrence(af.user_products(events_at(spark, data_dir)))
+
+
+def product_pairs(spark, data_dir):
+    return af.product_pairs(events_at(spark, data_dir))
+
+
+def top_pairs_per_product(spark, data_dir):
+    return af.top_pairs_per_product(af.product_pairs(events_at(spark, data_dir)))
+
+
+def category_pairs(spark, data_dir):
+    return af.category_pairs(events_at(spark, data_dir))
+
+
+def approx_product_pairs(spark, data_dir):
+    return af.approx_product_pairs(events_at(spark, data_dir))
