@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clicktrail.operators import affinity as af
 from clicktrail.operators import funnel as fn
 from clicktrail.operators import profile as pf
+from clicktrail.operators import quality as qa
 from clicktrail.operators import reports as rp
 from clicktrail.operators import sessions as ss
 from clicktrail.sources.tables import read_events, read_feed, read_products
@@ -145,3 +146,21 @@ def category_pairs(spark, data_dir):
 
 def approx_product_pairs(spark, data_dir):
     return af.approx_product_pairs(events_at(spark, data_dir))
+
+
+# Data quality
+
+def validate_events(spark, data_dir):
+    return qa.validate_events(events_at(spark, data_dir))
+
+
+def dedupe_events(spark, data_dir):
+    return qa.dedupe_events(events_at(spark, data_dir))
+
+
+def validate_products(spark, data_dir):
+    return qa.validate_products(products_at(spark, data_dir))
+
+
+def late_arrivals(spark, data_dir):
+    return qa.late_arrivals(events_at(spark, data_dir))
