@@ -7,17 +7,22 @@ needs, runs the operators over the whole tables and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicktrail.operators import affinity as af
 from clicktrail.operators import funnel as fn
+from clicktrail.operators import generate as gen
+from clicktrail.operators import model as md
 from clicktrail.operators import profile as pf
 from clicktrail.operators import quality as qa
 from clicktrail.operators import reports as rp
 from clicktrail.operators import sessions as ss
-from clicktrail.sources.tables import read_events, read_feed, read_products
+from clicktrail.plans import jobs
+from clicktrail.sources.tables import read_events, read_feed, read_products, shared_dir
 
 
 def events_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,3 +169,110 @@ def validate_products(spark, data_dir):
 
 def late_arrivals(spark, data_dir):
     return qa.late_arrivals(events_at(spark, data_dir))
+
+
+# Purchase-amount model
+
+def purchase_training_set(spark, data_dir):
+    return md.purchase_training_set(events_at(spark, data_dir))
+
+
+def encode_features(spark, data_dir):
+    return md.encode_features(md.purchase_training_set(events_at(spark, data_dir)))
+
+
+def fit_purchase_model(spark, data_dir):
+    train = md.purchase_training_set(events_at(spark, data_dir))
+    return md.fit_purchase_model(train).coefficients(spark)
+
+
+def fit_purchase_model_iterative(spark, data_dir):
+    train = md.purchase_training_set(events_at(spark, data_dir))
+    return md.fit_purchase_model_iterative(train).coefficients(spark)
+
+
+def predict_purchase_amount(spark, data_dir):
+    train = md.purchase_training_set(events_at(spark, data_dir))
+    return md.predict_purchase_amount(md.fit_purchase_model(train), train)
+
+
+def model_r2(spark, data_dir):
+    train = md.purchase_training_set(events_at(spark, data_dir))
+    return md.model_r2(md.fit_purchase_model(train), train)
+
+
+def model_store_roundtrip(spark, data_dir):
+    return jobs.model_store_roundtrip(spark, events_at(spark, data_dir), shared_dir(spark, "models"))
+
+
+def train_purchase_model_job(spark, data_dir):
+    return jobs.train_purchase_model_job(spark, os.path.join(data_dir, "web_events.parquet"),
+                                         shared_dir(spark, "models"))
+
+
+# Stand-in tables, sized like the given tables so the work grows with them.
+
+ANCHOR = dt.datetime(2026, 12, 1)
+MEAN_BURST_LENGTH = 8.5
+
+
+def stand_in_sizes(spark, data_dir) -> dict:
+    """Catalogue size, burst count and user count matching the given tables."""
+    n_products = products_at(spark, data_dir).select(F.count_distinct("product_id")).first()[0]
+    ev = events_at(spark, data_dir).agg(F.count(F.lit(1)).alias("rows"),
+                                         F.count_distinct("user_id").alias("users")).first()
+    return {"n_products": max(10, int(n_products)),
+            "n_bursts": max(1, int(round(ev.rows / MEAN_BURST_LENGTH))),
+            "users": max(1, int(ev.users))}
+
+
+def generate_products(spark, data_dir):
+    return gen.generate_products(spark, stand_in_sizes(spark, data_dir)["n_products"])
+
+
+def generate_session_seeds(spark, data_dir):
+    sizes = stand_in_sizes(spark, data_dir)
+    return gen.generate_session_seeds(spark, ANCHOR, sizes["n_bursts"], sizes["users"])
+
+
+def expand_session_seeds(spark, data_dir):
+    sizes = stand_in_sizes(spark, data_dir)
+    seeds = gen.generate_session_seeds(spark, ANCHOR, sizes["n_bursts"], sizes["users"])
+    return gen.expand_session_seeds(seeds, sizes["n_products"])
+
+
+def enrich_events(spark, data_dir):
+    sizes = stand_in_sizes(spark, data_dir)
+    seeds = gen.generate_session_seeds(spark, ANCHOR, sizes["n_bursts"], sizes["users"])
+    return gen.enrich_events(gen.expand_session_seeds(seeds, sizes["n_products"]),
+                             products_at(spark, data_dir))
+
+
+def setup_event_tables(spark, data_dir):
+    sizes = stand_in_sizes(spark, data_dir)
+    return jobs.setup_event_tables(spark, "clicktrail_stand_in", ANCHOR, sizes["n_products"],
+                                   sizes["n_bursts"], sizes["users"])
+
+
+# Whole jobs and table writes
+
+def sessionize_job(spark, data_dir):
+    report = jobs.sessionize_job(spark, os.path.join(data_dir, "web_events.parquet"),
+                                 "clicktrail.sessions")
+    return report.table
+
+
+def analytics_job(spark, data_dir):
+    report = jobs.analytics_job(spark, os.path.join(data_dir, "web_events.parquet"),
+                                "clicktrail.funnel", "clicktrail.product_pairs")
+    return report.sizes
+
+
+def write_table_overwrite(spark, data_dir):
+    table, _ = jobs.write_table_overwrite(events_at(spark, data_dir), "clicktrail.web_events_copy")
+    return table
+
+
+def write_table_append(spark, data_dir):
+    table, _ = jobs.write_table_append(events_at(spark, data_dir), "clicktrail.web_events_appended")
+    return table
