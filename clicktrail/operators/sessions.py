@@ -95,17 +95,25 @@ def _session_id(user: Column, k: Column) -> Column:
     return F.concat(user.cast("string"), F.lit("-"), k.cast("string"))
 
 
-def sessionize(events: DataFrame, inactivity_minutes: int = DEFAULT_TIMEOUT_MINUTES,
-               gap_mode: str = "boundary") -> DataFrame:
-    """The sessions table: one row per inactivity session.
+def combine_blocks(blocks: DataFrame) -> DataFrame:
+    """Merge partial blocks of the same (user, block), e.g. from different input batches."""
+    return blocks.groupBy("user_id", "block").agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("total_events").alias("total_events"),
+        F.sum("page_views").alias("page_views"),
+        F.sum("product_views").alias("product_views"),
+        F.sum("add_to_carts").alias("add_to_carts"),
+        F.sum("purchases").alias("purchases"),
+        F.sum("revenue").alias("revenue"),
+        F.min("touch").alias("touch"),
+    )
 
-    Columns: session id ``<user>-<k>`` (k counts the user's sessions from 1),
-    start, end, duration in second boundaries, event counts (exact event type
-    match; other types count in the total only), revenue (NULL only when every
-    value is NULL), converted (some row is a purchase) and the device and
-    traffic source of the session's first row.
-    """
-    numbered = number_blocks(minute_blocks(events), inactivity_minutes, gap_mode)
+
+def sessions_from_blocks(blocks: DataFrame, inactivity_minutes: int = DEFAULT_TIMEOUT_MINUTES,
+                         gap_mode: str = "boundary") -> DataFrame:
+    """Sessions from complete minute blocks (one row per user and minute tick)."""
+    numbered = number_blocks(blocks, inactivity_minutes, gap_mode)
     sessions = numbered.groupBy("user_id", "k").agg(
         F.min("first_ts").alias("session_start"),
         F.max("last_ts").alias("session_end"),
@@ -131,6 +139,19 @@ def sessionize(events: DataFrame, inactivity_minutes: int = DEFAULT_TIMEOUT_MINU
     )
 
 
+def sessionize(events: DataFrame, inactivity_minutes: int = DEFAULT_TIMEOUT_MINUTES,
+               gap_mode: str = "boundary") -> DataFrame:
+    """The sessions table: one row per inactivity session.
+
+    Columns: session id ``<user>-<k>`` (k counts the user's sessions from 1),
+    start, end, duration in second boundaries, event counts (exact event type
+    match; other types count in the total only), revenue (NULL only when every
+    value is NULL), converted (some row is a purchase) and the device and
+    traffic source of the session's first row.
+    """
+    return sessions_from_blocks(minute_blocks(events), inactivity_minutes, gap_mode)
+
+
 def session_first_touch(sessions: DataFrame) -> DataFrame:
     """Device and traffic source of each session's earliest event (first-touch attribution)."""
     return sessions.select("session_id", "device", "traffic_source")

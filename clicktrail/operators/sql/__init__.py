@@ -20,4 +20,4 @@ def names() -> list[str]:
 def reference_sql(name: str) -> str:
     with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
         text = fh.read()
-    return re.sub(r"\{(\w+)\}", lambda m: reference_sql(m.group(1)), text)
+    return re.sub(r"\{([a-z_][a-z0-9_]*)\}", lambda m: reference_sql(m.group(1)), text)

@@ -276,3 +276,11 @@ def write_table_overwrite(spark, data_dir):
 def write_table_append(spark, data_dir):
     table, _ = jobs.write_table_append(events_at(spark, data_dir), "clicktrail.web_events_appended")
     return table
+
+
+# Feed validation
+
+def feed_quarantine(spark, data_dir):
+    from clicktrail.sources.feed import feed_quarantine as quarantine
+    from clicktrail.sources.feed import parse_feed
+    return quarantine(parse_feed(feed_at(spark, data_dir)))
