@@ -15,7 +15,11 @@ user, but a basket larger than ``max_chunk`` products is split into hash
 chunks and every pair of chunks is joined under its own key (user, i, j). No
 join group then holds more than about ``max_chunk`` rows a side, however big
 the basket, and the pair counts are summed with partial aggregation. N is a
-scalar subquery, not a joined one-row table.
+scalar subquery, not a joined one-row table. The distinct interactions feed
+several branches (pairs, basket sizes, support, N) whose pushed-down filters
+differ, so Spark could not reuse one scan for them; ``product_pairs`` and
+``category_pairs`` therefore materialise them once with a reliable
+checkpoint (in ``spark.checkpoint.dir``) and every branch reads that.
 """
 
 from __future__ import annotations
@@ -29,6 +33,12 @@ from clicktrail.schema import BASKET_EVENT_TYPES
 DEFAULT_MAX_CHUNK = 1000
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    from clicktrail.sources.tables import shared_dir
+    shared_dir(df.sparkSession)  # makes sure a checkpoint folder is set
+    return df.checkpoint(eager=True)
+
+
 def user_products(events: DataFrame) -> DataFrame:
     """Distinct (user, product, category) interactions; NULL user and category are values."""
     return (
@@ -123,7 +133,7 @@ def pairs_with_lift(cooccurrence: DataFrame, interactions: DataFrame) -> DataFra
 
 def product_pairs(events: DataFrame, max_chunk: int = DEFAULT_MAX_CHUNK) -> DataFrame:
     """Product pairs with co-occurrence count and lift, highest lift first (no limit)."""
-    interactions = user_products(events)
+    interactions = _materialize(user_products(events))
     pairs = pairs_with_lift(product_cooccurrence(interactions, max_chunk), interactions)
     return pairs.orderBy(F.col("lift").desc(), "product_a", "category_a", "product_b", "category_b")
 
@@ -172,6 +182,7 @@ def category_pairs(events: DataFrame, max_chunk: int = DEFAULT_MAX_CHUNK) -> Dat
         .select("user_id", "category")
         .distinct()
     )
+    baskets = _materialize(baskets)
     n = baskets.select(F.count_distinct("user_id")).scalar()
     support = baskets.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
     pairs = item_pairs(baskets, "category", (), max_chunk)
