@@ -131,10 +131,16 @@ def pairs_with_lift(cooccurrence: DataFrame, interactions: DataFrame) -> DataFra
     )
 
 
-def product_pairs(events: DataFrame, max_chunk: int = DEFAULT_MAX_CHUNK) -> DataFrame:
-    """Product pairs with co-occurrence count and lift, highest lift first (no limit)."""
+def product_pairs(events: DataFrame, max_chunk: int = DEFAULT_MAX_CHUNK, ordered: bool = True) -> DataFrame:
+    """Product pairs with co-occurrence count and lift, highest lift first (no limit).
+
+    ``ordered=False`` skips the final global sort (a range shuffle) for
+    consumers that do not need the order, such as the top-k ranking.
+    """
     interactions = _materialize(user_products(events))
     pairs = pairs_with_lift(product_cooccurrence(interactions, max_chunk), interactions)
+    if not ordered:
+        return pairs
     return pairs.orderBy(F.col("lift").desc(), "product_a", "category_a", "product_b", "category_b")
 
 

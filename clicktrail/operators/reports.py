@@ -63,3 +63,71 @@ def session_duration_quantiles(sessions: DataFrame,
             F.coalesce(F.col("values"), empty).alias("duration_seconds"),
         ))
     ).select(F.col("quantile").cast("double"), F.col("duration_seconds").cast("bigint"))
+
+
+def cart_abandonment(sessions: DataFrame) -> DataFrame:
+    """Per session-start day and first-touch segment: sessions with a cart add, and those without a purchase.
+
+    ``abandonment_rate`` is the abandoned share of cart sessions in percent,
+    rounded half up to two decimals.
+    """
+    carts = sessions.where(F.col("add_to_carts") > 0)
+    return (
+        carts.groupBy(F.to_date("session_start").alias("session_date"), *SEGMENT).agg(
+            F.count(F.lit(1)).alias("cart_sessions"),
+            F.count_if(~F.col("converted")).alias("abandoned_sessions"),
+        )
+        .withColumn("abandonment_rate",
+                    F.round(F.col("abandoned_sessions") / F.col("cart_sessions") * 100, 2))
+    )
+
+
+def product_conversion(events: DataFrame) -> DataFrame:
+    """Per product: distinct users who viewed, added to cart and bought it, and view-to-purchase rate.
+
+    Only exact event types with a known user and product count. The rate is
+    buyers over viewers in percent (NULL without viewers), rounded half up.
+    """
+    acted = events.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
+                         & F.col("event_type").isin("product_view", "add_to_cart", "purchase"))
+    per_user = acted.groupBy("product_id", "user_id").agg(
+        F.max((F.col("event_type") == "product_view").cast("int")).alias("viewed"),
+        F.max((F.col("event_type") == "add_to_cart").cast("int")).alias("carted"),
+        F.max((F.col("event_type") == "purchase").cast("int")).alias("bought"),
+    )
+    return (
+        per_user.groupBy("product_id").agg(
+            F.sum("viewed").alias("viewers"),
+            F.sum("carted").alias("cart_users"),
+            F.sum("bought").alias("buyers"),
+        )
+        .withColumn("view_to_purchase_pct",
+                    F.round(F.try_divide(F.col("buyers"), F.col("viewers")) * 100, 2))
+    )
+
+
+def repeat_purchase_rate(events: DataFrame, within_days: int = 30) -> DataFrame:
+    """Share of buyers who buy again within ``within_days`` of their first purchase.
+
+    A user's first purchase is the earliest exact 'purchase' row (by time,
+    then event id); a repeat is any further purchase row at most
+    ``within_days`` days later. Grouped by the first purchase's category
+    (NULL its own group). The per-user first purchase is a partial
+    aggregation; the second pass joins it back on the user, which adaptive
+    execution splits when one user holds many purchases.
+    """
+    buys = events.where((F.col("event_type") == "purchase") & F.col("user_id").isNotNull()
+                        & F.col("event_timestamp").isNotNull())
+    first = buys.groupBy("user_id").agg(
+        F.min(F.struct("event_timestamp", "event_id", "category")).alias("_first"))
+    window_end = F.col("_first.event_timestamp") + F.expr(f"INTERVAL '{int(within_days)}' DAY")
+    later = (
+        buys.select("user_id", "event_timestamp").join(first, "user_id")
+        .groupBy("user_id", F.col("_first.category").alias("category")).agg(
+            (F.count_if((F.col("event_timestamp") >= F.col("_first.event_timestamp"))
+                        & (F.col("event_timestamp") <= window_end)) > 1).alias("repeated"))
+    )
+    return later.groupBy("category").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if("repeated").alias("repeat_buyers"),
+    ).withColumn("repeat_rate", F.round(F.col("repeat_buyers") / F.col("buyers") * 100, 2))

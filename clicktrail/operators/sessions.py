@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.time import boundary_seconds, minute_tick, second_tick
+from clicktrail.operators.common import replicate_rows
 from clicktrail.schema import DEFAULT_TIMEOUT_MINUTES, SESSION_COLUMNS
 
 GAP_MODES = ("boundary", "elapsed")
@@ -166,48 +167,56 @@ def assign_sessions(events: DataFrame, inactivity_minutes: int = DEFAULT_TIMEOUT
                     gap_mode: str = "boundary") -> DataFrame:
     """Tag every sessionable row with its previous event time, a new-session flag and session id.
 
-    Rows are grouped into one-second sub-blocks of a user. Only the first row of
-    a sub-block can open a session, so the session numbering runs over
-    sub-blocks (bounded by the seconds a user was active), and the row-level
-    window that finds each row's predecessor only sorts the rows of one user
-    within one second.
+    Rows that tie on every ordering key (time, id, device, source) are copies
+    as far as ordering goes: they are first collapsed with a count (partial
+    aggregation, so a huge group of copies never reaches one task) and
+    expanded again at the end, the later copies having their own time as
+    predecessor and no new session. The distinct rows are grouped into
+    one-second sub-blocks of a user; only the first row of a sub-block can
+    open a session, so the session numbering runs over sub-blocks (bounded by
+    the seconds a user was active) and the row-level window that finds each
+    row's predecessor only sorts one user's distinct rows within one second.
     """
     _check(inactivity_minutes, gap_mode)
-    rows = sessionable(events).select(
-        "event_id", "user_id", "event_timestamp", "device", "traffic_source",
-        second_tick("event_timestamp").alias("sub"),
+    order = ["event_timestamp", "event_id", "device", "traffic_source"]
+    rows = (
+        sessionable(events)
+        .groupBy("user_id", second_tick("event_timestamp").alias("sub"), *order)
+        .agg(F.count(F.lit(1)).alias("_copies"))
     )
     subs = rows.groupBy("user_id", "sub").agg(
         F.min("event_timestamp").alias("first_ts"),
         F.max("event_timestamp").alias("last_ts"),
     )
     w_sub = Window.partitionBy("user_id").orderBy("sub")
-    prev_last = F.lag("last_ts").over(w_sub)
     subs = (
         subs
-        .withColumn("prev_last", prev_last)
+        .withColumn("prev_last", F.lag("last_ts").over(w_sub))
         .withColumn("opens", _starts_session(F.col("prev_last"), F.col("first_ts"),
                                              inactivity_minutes, gap_mode))
         .withColumn("k", F.sum("opens").over(
             w_sub.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .select("user_id", "sub", "prev_last", "opens", "k")
     )
-    w_row = Window.partitionBy("user_id", "sub").orderBy(
-        "event_timestamp", "event_id", "device", "traffic_source")
-    tagged = (
-        rows
-        .withColumn("prev_in", F.lag("event_timestamp").over(w_row))
-        .join(subs, ["user_id", "sub"])
-    )
-    return tagged.select(
-        "event_id",
-        "user_id",
-        "event_timestamp",
+    w_row = Window.partitionBy("user_id", "sub").orderBy(*order)
+    tagged = rows.withColumn("prev_in", F.lag("event_timestamp").over(w_row)).join(subs, ["user_id", "sub"])
+    first_copy = F.struct(
         F.coalesce("prev_in", "prev_last").alias("prev_event_ts"),
-        F.when(F.col("prev_in").isNull(), F.col("opens")).otherwise(0).cast("int")
-        .alias("is_new_session"),
+        F.when(F.col("prev_in").isNull(), F.col("opens")).otherwise(0).cast("int").alias("is_new_session"),
+        F.lit(1).cast("bigint").alias("_n"),
+    )
+    later_copies = F.struct(
+        F.col("event_timestamp").alias("prev_event_ts"),
+        F.lit(0).alias("is_new_session"),
+        (F.col("_copies") - 1).alias("_n"),
+    )
+    expanded = tagged.select(
+        "event_id", "user_id", "event_timestamp",
         _session_id(F.col("user_id"), F.col("k")).alias("session_id"),
+        F.inline(F.array(first_copy, later_copies)),
     )
+    return replicate_rows(expanded, "_n").select(
+        "event_id", "user_id", "event_timestamp", "prev_event_ts", "is_new_session", "session_id")
 
 
 def session_summary(sessions: DataFrame) -> DataFrame:

@@ -142,7 +142,7 @@ def product_pairs(spark, data_dir):
 
 
 def top_pairs_per_product(spark, data_dir):
-    return af.top_pairs_per_product(af.product_pairs(events_at(spark, data_dir)))
+    return af.top_pairs_per_product(af.product_pairs(events_at(spark, data_dir), ordered=False))
 
 
 def category_pairs(spark, data_dir):
@@ -284,3 +284,17 @@ def feed_quarantine(spark, data_dir):
     from clicktrail.sources.feed import feed_quarantine as quarantine
     from clicktrail.sources.feed import parse_feed
     return quarantine(parse_feed(feed_at(spark, data_dir)))
+
+
+# Further reports
+
+def cart_abandonment(spark, data_dir):
+    return rp.cart_abandonment(sessionize(spark, data_dir))
+
+
+def product_conversion(spark, data_dir):
+    return rp.product_conversion(events_at(spark, data_dir))
+
+
+def repeat_purchase_rate(spark, data_dir):
+    return rp.repeat_purchase_rate(events_at(spark, data_dir))

@@ -71,7 +71,18 @@ def test_replicate_rows_large_multiplicity(spark):
 
 def test_many_identical_copies_flag_all_but_one(spark):
     base = folder.events_at(spark, sf_dir("sf0.001")).limit(1)
-    copies = base.crossJoin(spark.range(30000).select()).select(*base.columns)
+    copies = base.select("*", F.explode(F.array_repeat(F.lit(1), 30000)).alias("_k")).drop("_k")
     report = qa.validate_events(copies).collect()
     assert len(report) >= 29999
     assert sum(1 for r in report if "repeat" in r.reasons) == 29999
+
+
+def test_assign_sessions_many_copies(spark):
+    base = (folder.events_at(spark, sf_dir("sf0.001"))
+            .where("user_id is not null and event_timestamp is not null").limit(1))
+    copies = base.select("*", F.explode(F.array_repeat(F.lit(1), 20000)).alias("_k")).drop("_k")
+    out = ss.assign_sessions(copies).collect()
+    assert len(out) == 20000
+    assert sum(r.is_new_session for r in out) == 1
+    assert sum(1 for r in out if r.prev_event_ts is None) == 1
+    assert len({r.session_id for r in out}) == 1
