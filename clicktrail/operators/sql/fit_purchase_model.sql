@@ -1,4 +1,5 @@
--- Ridge (alpha 1) coefficients in closed form: one-hot category block plus one numeric feature.
+-- Ridge (alpha 1) coefficients in closed form (one-hot category block plus one numeric feature),
+-- reported rounded half up to 6 decimals.
 WITH t AS (
     SELECT product_id::double AS x, category, revenue::double AS y
     FROM web_events
@@ -13,7 +14,10 @@ s AS (
     FROM c, g
 ), k AS (
     SELECT (a * e - b * cc) / (a * d - b * b) AS slope, a, b, cc FROM s
-), coef AS (SELECT slope, (cc - b * slope) / a AS intercept FROM k)
-SELECT 'intercept' AS term, NULL::varchar AS category, intercept AS value FROM coef
-UNION ALL SELECT 'product_id', NULL, slope FROM coef
-UNION ALL SELECT 'category', c.category, c.h * (c.sy - c.n * coef.intercept - coef.slope * c.sx) FROM c, coef
+), coef AS (SELECT slope, (cc - b * slope) / a AS intercept FROM k),
+exact AS (
+    SELECT 'intercept' AS term, NULL::varchar AS category, intercept AS value FROM coef
+    UNION ALL SELECT 'product_id', NULL, slope FROM coef
+    UNION ALL SELECT 'category', c.category, c.h * (c.sy - c.n * coef.intercept - coef.slope * c.sx) FROM c, coef
+)
+SELECT term, category, round(value::varchar::decimal(38, 18), 6)::double AS value FROM exact

@@ -49,6 +49,42 @@ def ensure_namespace(spark: SparkSession, table_name: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return next(r.data_type for r in rows if r.col_name == "Location")
+
+
+def save_table(df: DataFrame, name: str, mode: str = "overwrite",
+               partition_by: tuple[str, ...] = (), path: str | None = None) -> None:
+    """``saveAsTable`` that also works when an earlier session left the table's folder behind.
+
+    An existing external table is rewritten at its own location. When a new
+    managed table's default location is already occupied by files the
+    catalog does not know (for example from an earlier session with an
+    in-memory catalog), those files are left untouched and the table is
+    created as an external table in a fresh folder under the shared
+    checkpoint folder instead.
+    """
+    spark = df.sparkSession
+    ensure_namespace(spark, name)
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if path is None and spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "EXTERNAL":
+            path = table_location(spark, name)
+    if path is not None:
+        writer.option("path", path).saveAsTable(name)
+        return
+    try:
+        writer.saveAsTable(name)
+    except Exception as exc:
+        condition = getattr(exc, "getCondition", lambda: None)()
+        if condition != "LOCATION_ALREADY_EXISTS":
+            raise
+        writer.option("path", shared_dir(spark, "tables", name)).saveAsTable(name)
+
+
 def write_table(df: DataFrame, name: str, mode: str = "overwrite") -> int:
     """Replace (``overwrite``) or extend (``append``) a named table; return its row count.
 
@@ -58,8 +94,7 @@ def write_table(df: DataFrame, name: str, mode: str = "overwrite") -> int:
     if mode not in ("overwrite", "append"):
         raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
     spark = df.sparkSession
-    ensure_namespace(spark, name)
-    df.write.mode(mode).saveAsTable(name)
+    save_table(df, name, mode)
     spark.catalog.refreshTable(name)
     return spark.table(name).count()
 

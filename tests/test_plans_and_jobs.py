@@ -62,3 +62,14 @@ def test_sessionize_job_reports(spark):
     report = jobs.sessionize_job(spark, sf_dir("sf0.001") + "/web_events.parquet", "clicktrail_test.sessions")
     assert report.session_count == report.table.count()
     assert report.summary["total_sessions"] == report.session_count
+
+
+def test_write_table_leaves_foreign_folder_alone(spark):
+    events = folder.events_at(spark, sf_dir("sf0.001")).limit(10)
+    spark.sql("CREATE DATABASE IF NOT EXISTS clicktrail_stale")
+    db_location = spark.sql("DESCRIBE DATABASE clicktrail_stale").where("info_name = 'Location'").first()[1]
+    stale = db_location.rstrip("/") + "/left_behind"
+    events.limit(3).write.mode("errorifexists").parquet(stale)
+    assert write_table(events, "clicktrail_stale.left_behind") == 10
+    assert spark.read.parquet(stale).count() == 3
+    assert write_table(events, "clicktrail_stale.left_behind", "append") == 20
