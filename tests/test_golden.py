@@ -133,3 +133,30 @@ def test_empty_input(spark):
     assert (s.total_sessions, s.converted_sessions, s.avg_duration_sec) == (0, 0, None)
     assert fn.funnel(empty).count() == 0
     assert af.product_pairs(empty).count() == 0
+
+
+def test_closed_form_matches_dense_solve(spark):
+    import numpy as np
+    rng = np.random.default_rng(7)
+    # Made-up training rows: 40 categories (one of them NULL), skewed sizes.
+    cats = [None] + [f"c{i:02d}" for i in range(39)]
+    rows = []
+    for i in range(3000):
+        c = cats[int(rng.integers(0, 40) ** 2 // 40)]
+        x = int(rng.integers(1, 500))
+        rows.append((x, c, float(round(5 + 0.1 * x + (hash(c) % 17) + rng.normal(0, 3), 2))))
+    train = spark.createDataFrame(rows, "product_id bigint, category string, revenue double")
+    model = md.fit_purchase_model(train, alpha=2.0)
+    levels = list(model.levels)
+    design = np.zeros((len(rows), len(levels) + 2))
+    for i, (x, c, _) in enumerate(rows):
+        design[i, 0] = 1.0
+        design[i, 1 + levels.index(c)] = 1.0
+        design[i, -1] = x
+    y = np.array([r[2] for r in rows])
+    penalty = 2.0 * np.eye(len(levels) + 2)
+    penalty[0, 0] = 0.0
+    beta = np.linalg.solve(design.T @ design + penalty, design.T @ y)
+    assert model.intercept == pytest.approx(beta[0], rel=1e-9, abs=1e-9)
+    assert model.product_weight == pytest.approx(beta[-1], rel=1e-9, abs=1e-9)
+    assert list(model.level_weights) == pytest.approx(list(beta[1:-1]), rel=1e-9, abs=1e-9)
