@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,10 +47,17 @@ def read_feed_stream(spark: SparkSession, source: str, files_per_batch: int | No
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """State folder with a fixed schema; a folder not written yet reads as empty.
+
+    Any other failure is raised: treating unreadable state as empty would
+    re-accept events.
+    """
     try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def _write_batch(df: DataFrame, path: str, *partitions: str) -> None:
@@ -99,7 +107,7 @@ def accept_batch(spark: SparkSession, batch: DataFrame, batch_id: int, loaded_ev
     _write_batch(accepted, state.accepted, "ingest_batch")
     bad = feed_quarantine(parsed).withColumn("ingest_batch", F.lit(batch_id).cast("bigint"))
     _write_batch(bad, state.quarantine, "ingest_batch")
-    return spark.read.parquet(state.accepted).where(F.col("ingest_batch") == batch_id)
+    return _read_or_empty(spark, state.accepted, _ACCEPTED_SCHEMA).where(F.col("ingest_batch") == batch_id)
 
 
 def _run(stream: DataFrame, state: FeedState, handle) -> None:
