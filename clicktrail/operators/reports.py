@@ -131,3 +131,42 @@ def repeat_purchase_rate(events: DataFrame, within_days: int = 30) -> DataFrame:
         F.count(F.lit(1)).alias("buyers"),
         F.count_if("repeated").alias("repeat_buyers"),
     ).withColumn("repeat_rate", F.round(F.col("repeat_buyers") / F.col("buyers") * 100, 2))
+
+
+def session_paths(events, inactivity_minutes: int = 30):
+    """How sessions move through the funnel: the order in which each session first reached its steps.
+
+    A session's path lists the funnel steps it reached, each once, ordered by
+    the first row of that step (time, then event id), joined with '>'; a
+    session that reached none has the empty path. One row per path: sessions,
+    converted sessions and the path's share of all sessions in percent.
+    Only the first occurrence of each step is kept per (user, minute) block
+    and then per session, so no session's rows are ever collected.
+    """
+    from clicktrail.operators.sessions import number_blocks, sessionable
+    from clicktrail.functions.time import minute_tick
+    from clicktrail.schema import STEPS
+
+    def first_of(step: str):
+        hit = F.col("event_type") == F.lit(step)
+        return F.min(F.when(hit, F.struct("event_timestamp", "event_id"))).alias(step)
+
+    blocks = sessionable(events).groupBy("user_id", minute_tick("event_timestamp").alias("block")).agg(
+        F.min("event_timestamp").alias("first_ts"),
+        F.max("event_timestamp").alias("last_ts"),
+        *[first_of(s) for s in STEPS],
+    )
+    sessions = number_blocks(blocks, inactivity_minutes).groupBy("user_id", "k").agg(
+        *[F.min(s).alias(s) for s in STEPS])
+    reached = F.filter(
+        F.array(*[F.struct(F.col(s).alias("at"), F.lit(s).alias("step")) for s in STEPS]),
+        lambda x: x["at"].isNotNull())
+    paths = sessions.select(
+        F.array_join(F.transform(F.array_sort(reached), lambda x: x["step"]), ">").alias("path"),
+        F.col("purchase").isNotNull().alias("converted"),
+    )
+    total = paths.select(F.count(F.lit(1))).scalar()
+    return paths.groupBy("path").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if("converted").alias("converted_sessions"),
+    ).withColumn("share_pct", F.round(F.col("sessions") / total * 100, 2))

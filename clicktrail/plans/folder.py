@@ -298,3 +298,7 @@ def product_conversion(spark, data_dir):
 
 def repeat_purchase_rate(spark, data_dir):
     return rp.repeat_purchase_rate(events_at(spark, data_dir))
+
+
+def session_paths(spark, data_dir):
+    return rp.session_paths(events_at(spark, data_dir))
