@@ -154,15 +154,15 @@ def top_pairs_per_product(pairs: DataFrame, k: int = 5, salts: int = 16) -> Data
     survivors of each product, so a best seller paired with the whole catalogue
     is never ranked in one task.
     """
-    sides = pairs.select(
-        F.col("product_a").alias("product_id"), F.col("category_a").alias("own_category"),
-        F.col("product_b").alias("partner_id"), F.col("category_b").alias("partner_category"),
-        "co_occurrence_count", "lift",
-    ).unionByName(pairs.select(
-        F.col("product_b").alias("product_id"), F.col("category_b").alias("own_category"),
-        F.col("product_a").alias("partner_id"), F.col("category_a").alias("partner_category"),
-        "co_occurrence_count", "lift",
-    ))
+    def side(own: str, partner: str):
+        return F.struct(
+            F.col(f"product_{own}").alias("product_id"), F.col(f"category_{own}").alias("own_category"),
+            F.col(f"product_{partner}").alias("partner_id"),
+            F.col(f"category_{partner}").alias("partner_category"),
+            F.col("co_occurrence_count").alias("co_occurrence_count"), F.col("lift").alias("lift"))
+
+    # Both orientations of every pair row come from one pass over the pairs.
+    sides = pairs.select(F.inline(F.array(side("a", "b"), side("b", "a"))))
     order = [F.col("lift").desc(), F.col("co_occurrence_count").desc(),
              F.col("partner_id").asc_nulls_first(), F.col("partner_category").asc_nulls_first(),
              F.col("own_category").asc_nulls_first()]

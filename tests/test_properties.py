@@ -14,6 +14,7 @@ from clicktrail.schema import EVENT_SCHEMA
 START = dt.datetime(2026, 11, 1)
 TYPES = ["page_view", "product_view", "add_to_cart", "purchase", "error", "Purchase", None]
 
+# Made-up events for the test: random users, times, types (including unknown spellings) and products.
 event = st.tuples(
     st.integers(0, 30),                       # event id suffix
     st.one_of(st.none(), st.integers(1, 4)),  # user
