@@ -137,22 +137,26 @@ def quarantined_rows(spark: SparkSession, state: FeedState) -> DataFrame:
 
 # Running event profile
 
+def profile_batch(spark: SparkSession, batch: DataFrame, batch_id: int, loaded_events: DataFrame,
+                  state: FeedState) -> None:
+    """Fold one micro-batch into the running profile state (safe to replay)."""
+    events = accept_batch(spark, batch, batch_id, loaded_events, state)
+    counts = pf.event_profile(events).select(
+        "total_events", "page_views", "product_views", "add_to_carts", "purchases")
+    _write_batch(counts.withColumn("ingest_batch", F.lit(batch_id).cast("bigint")),
+                 state.path("counts"), "ingest_batch")
+    for column, name in (("user_id", "users"), ("product_id", "products")):
+        seen = _read_or_empty(spark, state.path(name), f"{column} bigint, ingest_batch bigint") \
+            .where(F.col("ingest_batch") < batch_id).select(column)
+        first_seen = (events.where(F.col(column).isNotNull()).select(column).distinct()
+                      .join(seen, column, "left_anti")
+                      .withColumn("ingest_batch", F.lit(batch_id).cast("bigint")))
+        _write_batch(first_seen, state.path(name), "ingest_batch")
+
+
 def stream_event_profile(spark: SparkSession, stream: DataFrame, loaded_events: DataFrame,
                          state: FeedState) -> None:
-    def handle(batch, batch_id):
-        events = accept_batch(spark, batch, batch_id, loaded_events, state)
-        counts = pf.event_profile(events).select(
-            "total_events", "page_views", "product_views", "add_to_carts", "purchases")
-        _write_batch(counts.withColumn("ingest_batch", F.lit(batch_id).cast("bigint")),
-                     state.path("counts"), "ingest_batch")
-        for column, name in (("user_id", "users"), ("product_id", "products")):
-            seen = _read_or_empty(spark, state.path(name), f"{column} bigint, ingest_batch bigint") \
-                .where(F.col("ingest_batch") < batch_id).select(column)
-            first_seen = (events.where(F.col(column).isNotNull()).select(column).distinct()
-                          .join(seen, column, "left_anti")
-                          .withColumn("ingest_batch", F.lit(batch_id).cast("bigint")))
-            _write_batch(first_seen, state.path(name), "ingest_batch")
-    _run(stream, state, handle)
+    _run(stream, state, lambda batch, batch_id: profile_batch(spark, batch, batch_id, loaded_events, state))
 
 
 def current_event_profile(spark: SparkSession, state: FeedState) -> DataFrame:
@@ -179,24 +183,26 @@ _VISIT_SCHEMA = ("user_id bigint, traffic_source string, device string, reached_
                  "reached_product_view int, reached_add_to_cart int, reached_purchase int, event_date date")
 
 
-def stream_funnel(spark: SparkSession, stream: DataFrame, loaded_events: DataFrame,
-                  state: FeedState) -> None:
+def funnel_batch(spark: SparkSession, batch: DataFrame, batch_id: int, loaded_events: DataFrame,
+                 state: FeedState) -> None:
+    """Fold one micro-batch into the funnel visits of the dates it touches (safe to replay)."""
     visits_path = state.path("visits")
+    events = accept_batch(spark, batch, batch_id, loaded_events, state)
+    fresh = fn.funnel_reach(events)
+    dates = fresh.select("event_date").distinct()
+    current = _read_or_empty(spark, visits_path, _VISIT_SCHEMA)
+    touched = current.join(dates, current["event_date"].eqNullSafe(dates["event_date"]), "left_semi")
+    merged = (touched.unionByName(fresh)
+              .groupBy("user_id", "traffic_source", "device", "event_date")
+              .agg(*[F.max(c).alias(c) for c in ("reached_page_view", "reached_product_view",
+                                                 "reached_add_to_cart", "reached_purchase")])
+              .checkpoint(eager=True))
+    _write_batch(merged, visits_path, "event_date")
 
-    def handle(batch, batch_id):
-        events = accept_batch(spark, batch, batch_id, loaded_events, state)
-        fresh = fn.funnel_reach(events)
-        dates = fresh.select("event_date").distinct()
-        current = _read_or_empty(spark, visits_path, _VISIT_SCHEMA)
-        touched = current.join(dates, current["event_date"].eqNullSafe(dates["event_date"]),
-                               "left_semi")
-        merged = (touched.unionByName(fresh)
-                  .groupBy("user_id", "traffic_source", "device", "event_date")
-                  .agg(*[F.max(c).alias(c) for c in ("reached_page_view", "reached_product_view",
-                                                     "reached_add_to_cart", "reached_purchase")])
-                  .checkpoint(eager=True))
-        _write_batch(merged, visits_path, "event_date")
-    _run(stream, state, handle)
+
+def stream_funnel(spark: SparkSession, stream: DataFrame, loaded_events: DataFrame,
+                  state: FeedState) -> None:
+    _run(stream, state, lambda batch, batch_id: funnel_batch(spark, batch, batch_id, loaded_events, state))
 
 
 def current_funnel(spark: SparkSession, state: FeedState) -> DataFrame:
@@ -217,24 +223,29 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
 
 
+def sessions_batch(spark: SparkSession, batch: DataFrame, batch_id: int, loaded_events: DataFrame,
+                   state: FeedState, inactivity_minutes: int = DEFAULT_TIMEOUT_MINUTES,
+                   buckets: int = SESSION_BUCKETS) -> None:
+    """Store one micro-batch's blocks and rebuild the sessions of the user buckets it touches."""
+    blocks_path, sessions_path = state.path("blocks"), state.path("sessions")
+    events = accept_batch(spark, batch, batch_id, loaded_events, state)
+    blocks = (ss.minute_blocks(events)
+              .withColumn("user_bucket", _bucket(buckets))
+              .withColumn("ingest_batch", F.lit(batch_id).cast("bigint")))
+    _write_batch(blocks, blocks_path, "user_bucket", "ingest_batch")
+    touched = blocks.select("user_bucket").distinct()
+    stored = _read_or_empty(spark, blocks_path, _BLOCK_SCHEMA).join(touched, "user_bucket", "left_semi")
+    sessions = (ss.sessions_from_blocks(ss.combine_blocks(stored.drop("user_bucket", "ingest_batch")),
+                                        inactivity_minutes)
+                .withColumn("user_bucket", _bucket(buckets)))
+    _write_batch(sessions, sessions_path, "user_bucket")
+
+
 def stream_sessionize(spark: SparkSession, stream: DataFrame, loaded_events: DataFrame,
                       state: FeedState, inactivity_minutes: int = DEFAULT_TIMEOUT_MINUTES,
                       buckets: int = SESSION_BUCKETS) -> None:
-    blocks_path, sessions_path = state.path("blocks"), state.path("sessions")
-
-    def handle(batch, batch_id):
-        events = accept_batch(spark, batch, batch_id, loaded_events, state)
-        blocks = (ss.minute_blocks(events)
-                  .withColumn("user_bucket", _bucket(buckets))
-                  .withColumn("ingest_batch", F.lit(batch_id).cast("bigint")))
-        _write_batch(blocks, blocks_path, "user_bucket", "ingest_batch")
-        touched = blocks.select("user_bucket").distinct()
-        stored = _read_or_empty(spark, blocks_path, _BLOCK_SCHEMA).join(touched, "user_bucket", "left_semi")
-        sessions = (ss.sessions_from_blocks(ss.combine_blocks(stored.drop("user_bucket", "ingest_batch")),
-                                            inactivity_minutes)
-                    .withColumn("user_bucket", _bucket(buckets)))
-        _write_batch(sessions, sessions_path, "user_bucket")
-    _run(stream, state, handle)
+    _run(stream, state, lambda batch, batch_id: sessions_batch(
+        spark, batch, batch_id, loaded_events, state, inactivity_minutes, buckets))
 
 
 def current_sessions(spark: SparkSession, state: FeedState) -> DataFrame:
