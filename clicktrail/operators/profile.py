@@ -23,24 +23,33 @@ def event_profile(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_event_profile(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As ``event_profile`` with HyperLogLog++ estimates of the distinct counts.
+# HyperLogLog sketches with 2^16 buckets: relative standard error about 0.4%.
+SKETCH_LG_K = 16
 
-    One pass with mergeable sketches: no Expand of the input and no shuffle of
-    raw values, unlike exact distinct counts.
+
+def _approx_distinct(column: str, lg_k: int) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
+
+
+def approx_event_profile(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """As ``event_profile`` with HyperLogLog estimates of the distinct counts.
+
+    One pass with mergeable sketches (compact binary buffers, partial on the
+    map side): no Expand of the input and no shuffle of raw values, unlike
+    exact distinct counts.
     """
     return events.agg(
         F.count(F.lit(1)).alias("total_events"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"),
-        F.approx_count_distinct("product_id", rsd).cast("double").alias("products_estimate"),
+        _approx_distinct("user_id", lg_k).alias("users_estimate"),
+        _approx_distinct("product_id", lg_k).alias("products_estimate"),
         *_type_counts(),
     )
 
 
-def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per calendar day: exact event count and an estimate of distinct users."""
+def approx_daily_active_users(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per calendar day: exact event count and a sketch estimate of distinct users."""
     known = events.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
     return known.groupBy(F.to_date("event_timestamp").alias("event_date")).agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"),
+        _approx_distinct("user_id", lg_k).alias("users_estimate"),
     )
