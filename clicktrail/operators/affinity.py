@@ -76,10 +76,14 @@ def item_pairs(items: DataFrame, item: str, payload: tuple[str, ...] = (),
     if max_chunk < 1:
         raise ValueError("max_chunk must be at least 1")
     cols = (item,) + tuple(payload)
-    sizes = items.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    # Only baskets above max_chunk need a chunk count. That list is usually tiny,
+    # so adaptive execution broadcasts it and the items are not shuffled for it.
+    heavy = (items.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+             .where(F.col("_n") > max_chunk)
+             .select("user_id", F.ceil(F.col("_n") / F.lit(max_chunk)).cast("int").alias("_heavy_chunks")))
     chunked = (
-        items.join(sizes, "user_id")
-        .withColumn("_chunks", F.ceil(F.col("_n") / F.lit(max_chunk)).cast("int"))
+        items.join(heavy, "user_id", "left")
+        .withColumn("_chunks", F.coalesce(F.col("_heavy_chunks"), F.lit(1)))
         .withColumn("_c", F.pmod(F.xxhash64(F.col(item)), F.col("_chunks")).cast("int"))
     )
     left = chunked.select(

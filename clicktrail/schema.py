@@ -28,9 +28,6 @@ EVENT_FIELDS = [
     T.StructField("revenue", T.DecimalType(10, 2)),
 ]
 
-# Raw events as generated (no arrival time).
-RAW_EVENT_SCHEMA = T.StructType(EVENT_FIELDS)
-
 # Events as loaded: raw events plus the load time.
 EVENT_SCHEMA = T.StructType(EVENT_FIELDS + [T.StructField("received_at", T.TimestampNTZType())])
 

@@ -8,7 +8,6 @@ with ``saveAsTable``.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,12 +117,3 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     elif not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return "/".join([root.rstrip("/"), *parts, uuid.uuid4().hex])
-
-
-def local_path(uri: str) -> str | None:
-    """The file-system path of a ``file:`` URI or plain path, else None."""
-    if uri.startswith("file:"):
-        return uri[len("file:"):].replace("///", "/", 1) if uri.startswith("file:///") else uri[5:]
-    if "://" in uri:
-        return None
-    return os.path.abspath(uri)
