@@ -73,3 +73,16 @@ def test_write_table_leaves_foreign_folder_alone(spark):
     assert write_table(events, "clicktrail_stale.left_behind") == 10
     assert spark.read.parquet(stale).count() == 3
     assert write_table(events, "clicktrail_stale.left_behind", "append") == 20
+
+
+@pytest.mark.parametrize("name", ["sessionize", "event_gaps", "late_arrivals", "daily_funnel"])
+def test_results_do_not_depend_on_session_time_zone(spark, name):
+    query = getattr(folder, name)
+    utc = query(spark, sf_dir("odd")).collect()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        local = query(spark, sf_dir("odd"))
+        assert local.exceptAll(spark.createDataFrame(utc, local.schema)).count() == 0
+        assert local.count() == len(utc)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
