@@ -33,7 +33,8 @@ from clicktrail.schema import BASKET_EVENT_TYPES
 DEFAULT_MAX_CHUNK = 1000
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there (eager)."""
     from clicktrail.sources.tables import shared_dir
     shared_dir(df.sparkSession)  # makes sure a checkpoint folder is set
     return df.checkpoint(eager=True)
@@ -141,7 +142,7 @@ def product_pairs(events: DataFrame, max_chunk: int = DEFAULT_MAX_CHUNK, ordered
     ``ordered=False`` skips the final global sort (a range shuffle) for
     consumers that do not need the order, such as the top-k ranking.
     """
-    interactions = _materialize(user_products(events))
+    interactions = materialize(user_products(events))
     pairs = pairs_with_lift(product_cooccurrence(interactions, max_chunk), interactions)
     if not ordered:
         return pairs
@@ -192,7 +193,7 @@ def category_pairs(events: DataFrame, max_chunk: int = DEFAULT_MAX_CHUNK) -> Dat
         .select("user_id", "category")
         .distinct()
     )
-    baskets = _materialize(baskets)
+    baskets = materialize(baskets)
     n = baskets.select(F.count_distinct("user_id")).scalar()
     support = baskets.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
     pairs = item_pairs(baskets, "category", (), max_chunk)

@@ -130,11 +130,11 @@ def user_products(spark, data_dir):
 
 
 def product_support(spark, data_dir):
-    return af.product_support(af.user_products(events_at(spark, data_dir)))
+    return af.product_support(af.materialize(af.user_products(events_at(spark, data_dir))))
 
 
 def product_cooccurrence(spark, data_dir):
-    return af.product_cooccurrence(af.user_products(events_at(spark, data_dir)))
+    return af.product_cooccurrence(af.materialize(af.user_products(events_at(spark, data_dir))))
 
 
 def product_pairs(spark, data_dir):
