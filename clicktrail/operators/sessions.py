@@ -279,8 +279,21 @@ def session_timeout_sweep(events: DataFrame, timeouts: Sequence[int] = (5, 10, 1
         F.sum("total_events").alias("total_events"),
         (F.sum("purchases") > 0).alias("converted"),
     )
-    return sessions.groupBy("timeout_minutes").agg(
+    per_timeout_totals = sessions.groupBy("timeout_minutes").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if("converted").alias("converted_sessions"),
-        F.avg("total_events").alias("avg_events_per_session"),
+        F.sum("total_events").alias("events"),
+    )
+    # One zero row per timeout, so every timeout is reported even without sessions.
+    zeros = events.sparkSession.createDataFrame(
+        [(int(t), 0, 0, 0) for t in timeouts],
+        "timeout_minutes int, sessions bigint, converted_sessions bigint, events bigint")
+    return (
+        per_timeout_totals.unionByName(zeros)
+        .groupBy("timeout_minutes").agg(
+            F.sum("sessions").alias("sessions"),
+            F.sum("converted_sessions").alias("converted_sessions"),
+            F.sum("events").alias("events"))
+        .select("timeout_minutes", "sessions", "converted_sessions",
+                F.try_divide(F.col("events").cast("double"), F.col("sessions")).alias("avg_events_per_session"))
     )

@@ -15,7 +15,8 @@ numbered AS (
            count(*) FILTER (WHERE event_type = 'purchase') > 0 AS converted
     FROM numbered GROUP BY 1, 2, 3
 )
-SELECT timeout_minutes::int AS timeout_minutes, count(*)::bigint AS sessions,
-       count(*) FILTER (WHERE converted)::bigint AS converted_sessions,
-       avg(total_events)::double AS avg_events_per_session
-FROM sessions GROUP BY 1
+SELECT t.timeout_minutes::int AS timeout_minutes, count(s.k)::bigint AS sessions,
+       count(s.k) FILTER (WHERE s.converted)::bigint AS converted_sessions,
+       avg(s.total_events)::double AS avg_events_per_session
+FROM t LEFT JOIN sessions s ON s.timeout_minutes = t.timeout_minutes
+GROUP BY 1

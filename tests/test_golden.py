@@ -160,3 +160,10 @@ def test_closed_form_matches_dense_solve(spark):
     assert model.intercept == pytest.approx(beta[0], rel=1e-9, abs=1e-9)
     assert model.product_weight == pytest.approx(beta[-1], rel=1e-9, abs=1e-9)
     assert list(model.level_weights) == pytest.approx(list(beta[1:-1]), rel=1e-9, abs=1e-9)
+
+
+def test_timeout_sweep_reports_every_timeout_on_empty_input(spark):
+    empty = spark.createDataFrame([], EVENT_SCHEMA)
+    rows = sorted(ss.session_timeout_sweep(empty).collect())
+    assert [(r.timeout_minutes, r.sessions, r.converted_sessions, r.avg_events_per_session) for r in rows] == \
+        [(t, 0, 0, None) for t in (5, 10, 15, 30, 60, 120)]
