@@ -170,3 +170,36 @@ def session_paths(events, inactivity_minutes: int = 30):
         F.count(F.lit(1)).alias("sessions"),
         F.count_if("converted").alias("converted_sessions"),
     ).withColumn("share_pct", F.round(F.col("sessions") / total * 100, 2))
+
+
+def last_touch_revenue(events, inactivity_minutes: int = 30):
+    """Last-touch attribution: sessions, conversions and revenue by the segment of each session's last row.
+
+    The last row is the greatest by (time, event id, device, source), NULL
+    smallest. Like the first touch it is kept per (user, minute) block and
+    then per session, never by sorting a session's rows.
+    """
+    from clicktrail.functions.time import minute_tick
+    from clicktrail.operators.sessions import number_blocks, sessionable
+
+    blocks = sessionable(events).groupBy("user_id", minute_tick("event_timestamp").alias("block")).agg(
+        F.min("event_timestamp").alias("first_ts"),
+        F.max("event_timestamp").alias("last_ts"),
+        F.count_if(F.col("event_type") == "purchase").alias("purchases"),
+        F.sum("revenue").alias("revenue"),
+        F.max(F.struct("event_timestamp", "event_id", "device", "traffic_source")).alias("last_touch"),
+    )
+    sessions = number_blocks(blocks, inactivity_minutes).groupBy("user_id", "k").agg(
+        (F.sum("purchases") > 0).alias("converted"),
+        F.sum("revenue").alias("revenue"),
+        F.max("last_touch").alias("last_touch"),
+    )
+    return (
+        sessions.groupBy(F.col("last_touch.traffic_source").alias("traffic_source"),
+                         F.col("last_touch.device").alias("device")).agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count_if("converted").alias("converted_sessions"),
+            F.sum("revenue").cast("decimal(30,2)").alias("revenue"),
+        )
+        .withColumn("conversion_rate", F.round(F.col("converted_sessions") / F.col("sessions") * 100, 2))
+    )

@@ -302,3 +302,7 @@ def repeat_purchase_rate(spark, data_dir):
 
 def session_paths(spark, data_dir):
     return rp.session_paths(events_at(spark, data_dir))
+
+
+def last_touch_revenue(spark, data_dir):
+    return rp.last_touch_revenue(events_at(spark, data_dir))
