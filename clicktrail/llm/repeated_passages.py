@@ -217,7 +217,6 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                               ).withColumnRenamed("row", "_row")
 
 
-@F.arrow_udf("n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 def _cut_out(text: pa.Array, spans: pa.Array) -> pa.Array:
     """What is left of each text, with the spans of its repeats joined."""
     rows = []
@@ -235,7 +234,8 @@ def _with_rest(docs: DataFrame) -> DataFrame:
     """``docs`` with the struct ``_rest``: its texts without repeats, and how much went."""
     spans = materialise(find_repeats(docs), "repeats").groupBy("_row").agg(
         F.collect_list(F.struct("start", "end")).alias("_spans"))
-    return _keyed(docs).join(spans, "_row", "left").withColumn("_rest", _cut_out("text", "_spans")).drop("_row", "_spans")
+    cut = F.arrow_udf(_cut_out, "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    return _keyed(docs).join(spans, "_row", "left").withColumn("_rest", cut("text", "_spans")).drop("_row", "_spans")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -257,7 +257,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     Where a cut went through a character, its other bytes go as well. Texts
     without repeats stay as they are. All columns are kept.
     """
-    rest = F.btrim(F.decode(F.col("_rest.kept"), "UTF-8"), F.lit(" \n"))
+    rest = F.btrim(F.make_valid_utf8(F.col("_rest.kept").cast("string")), F.lit(" \n"))
     cut = _with_rest(docs).withColumn(
         "text", F.when(F.col("_rest.n_removed") > 0, F.replace(rest, F.lit("\ufffd"), F.lit(""))).otherwise(F.col("text")))
     return cut.where(F.col("text") != "").select(docs.columns)
