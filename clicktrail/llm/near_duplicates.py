@@ -32,6 +32,7 @@ BANDS, ROWS = 12, 2  # bands in each of the two collections, MinHash values in a
 FUNCTIONS = 2 * BANDS * ROWS
 #: Estimates rule a pair out only when they lie this many standard deviations under a similarity of 0.75.
 DEVIATIONS = 4
+SKETCHED = 512
 CHUNK = 1000  # nodes of a large bucket that meet in one comparison
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -70,11 +71,19 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """For each of 256 equal ranges of hashes, 16 bits of the smallest one in it, or 0 if there is none."""
-    ranges, first = np.unique(shingles >> np.uint64(56), return_index=True)
-    values = np.zeros(256, dtype=np.uint16)
-    values[ranges] = (shingles[first] & np.uint64(0xFFFF)) | np.uint64(1)
-    return values
+    """The smallest hashes of a set, cut to 32 bits; all of them if there are no more than ``SKETCHED``."""
+    return (shingles[:SKETCHED] >> np.uint64(32)).astype(np.uint32)
+
+
+def _sketches_allow(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether a similarity of 0.75 is possible; two whole sets leave room for a clash of cut hashes only."""
+    whole = len(one) < SKETCHED and len(other) < SKETCHED
+    if not whole:  # beyond the last hash of a sketch, nothing is known
+        last = min(x[-1] for x in (one, other) if len(x) == SKETCHED)
+        one, other = (x[:np.searchsorted(x, last, side="right")] for x in (one, other))
+    common = len(np.intersect1d(one, other, assume_unique=True))
+    used = len(one) + len(other) - common
+    return common + 2 >= 0.75 * used if whole else bool(_may_be_similar(common, used))
 
 
 def _may_be_similar(equal: np.ndarray, used: np.ndarray | int) -> np.ndarray:
@@ -101,11 +110,11 @@ def _bands(signatures: np.ndarray) -> np.ndarray:
     return _mix((pairs[..., 0] << np.uint64(32)) | pairs[..., 1])
 
 
-def _unpack(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures and sketches, a row for each node."""
-    data = np.frombuffer(b"".join(packed), dtype=np.uint8).reshape(len(packed), -1)
+def _unpack(packed: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Signatures, a row for each node, and sketches."""
     cut = 4 * FUNCTIONS
-    return np.ascontiguousarray(data[:, :cut]).view(np.uint32), np.ascontiguousarray(data[:, cut:]).view(np.uint16)
+    return (np.frombuffer(b"".join(p[:cut] for p in packed), dtype=np.uint32).reshape(-1, FUNCTIONS),
+            [np.frombuffer(p, dtype=np.uint32, offset=cut) for p in packed])
 
 
 def _keys(first: np.ndarray, second: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -166,13 +175,11 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             others = right[(component[right] != component[i]) & ((node[right] > node[i]) | (side[i] != 2))]
             others = others[(4 * size[others] >= 3 * size[i]) & (3 * size[others] <= 4 * size[i])]
             others = others[_may_be_similar((values[others] == values[i]).sum(axis=1), FUNCTIONS)]
-            one, sketched = sketches[i], sketches[others]
-            others = others[_may_be_similar(((one == sketched) & (one > 0)).sum(axis=1), ((one | sketched) > 0).sum(axis=1))]
             same = bands[others] == bands[i]
             first, second = same[:, :BANDS].argmax(axis=1), same[:, BANDS:].argmax(axis=1)
             keys = _keys(bands[i, first], bands[i, BANDS + second], (first * BANDS + second).astype(np.uint64))
             shared = same[:, :BANDS].any(axis=1) & same[:, BANDS:].any(axis=1) & (keys == bucket)
-            found += [(max(node[i], node[j]), min(node[i], node[j])) for j in others[shared]]
+            found += [(max(node[i], node[j]), min(node[i], node[j])) for j in others[shared] if _sketches_allow(sketches[i], sketches[j])]
         a, b = zip(*found) if found else ((), ())
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
