@@ -57,15 +57,14 @@ def validate_events(events: DataFrame) -> DataFrame:
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
-    """One row per event id: the earliest arrival, exact ties broken by the row's values.
+    """One row per event id: the earliest arrival, ties broken by event time, then the row's other values.
 
     A single ``min`` over a struct (arrival first) per event id: partial on the
     map side, and every output row is an input row.
     """
-    ordered = [c for c in EVENT_COLUMNS if c not in ("event_id", "received_at")]
+    ordered = ["event_timestamp", "user_id", "event_type", "product_id", "category", "device", "traffic_source", "revenue"]
     best = events.groupBy("event_id").agg(F.min(F.struct("received_at", *ordered)).alias("_m"))
-    return best.select("event_id", *[F.col(f"_m.{c}").alias(c) for c in ordered],
-                       F.col("_m.received_at").alias("received_at"))
+    return best.select(*[F.col("event_id") if c == "event_id" else F.col(f"_m.{c}").alias(c) for c in EVENT_COLUMNS])
 
 
 def validate_products(products: DataFrame) -> DataFrame:

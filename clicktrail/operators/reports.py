@@ -110,8 +110,8 @@ def repeat_purchase_rate(events: DataFrame, within_days: int = 30) -> DataFrame:
     """Share of buyers who buy again within ``within_days`` of their first purchase.
 
     A user's first purchase is the earliest exact 'purchase' row (by time,
-    then event id); a repeat is any further purchase row at most
-    ``within_days`` days later. Grouped by the first purchase's category
+    then event id); a repeat is a purchase with another event id at most
+    ``within_days`` days later, so one delivered twice counts once. Grouped by the first purchase's category
     (NULL its own group). The per-user first purchase is a partial
     aggregation; the second pass joins it back on the user, which adaptive
     execution splits when one user holds many purchases.
@@ -122,10 +122,11 @@ def repeat_purchase_rate(events: DataFrame, within_days: int = 30) -> DataFrame:
         F.min(F.struct("event_timestamp", "event_id", "category")).alias("_first"))
     window_end = F.col("_first.event_timestamp") + F.expr(f"INTERVAL '{int(within_days)}' DAY")
     later = (
-        buys.select("user_id", "event_timestamp").join(first, "user_id")
+        buys.select("user_id", "event_id", "event_timestamp").join(first, "user_id")
         .groupBy("user_id", F.col("_first.category").alias("category")).agg(
-            (F.count_if((F.col("event_timestamp") >= F.col("_first.event_timestamp"))
-                        & (F.col("event_timestamp") <= window_end)) > 1).alias("repeated"))
+            (F.count_distinct(F.when((F.col("event_timestamp") >= F.col("_first.event_timestamp"))
+                                     & (F.col("event_timestamp") <= window_end), F.col("event_id"))) > 1)
+            .alias("repeated"))
     )
     return later.groupBy("category").agg(
         F.count(F.lit(1)).alias("buyers"),

@@ -7,7 +7,7 @@ WITH f AS (
            json_type(p, '$.event_timestamp') AS k_ts, json_extract_string(p, '$.event_timestamp') AS ts_text,
            json_type(p, '$.user_id') AS k_user, json_extract(p, '$.user_id')::varchar AS user_text,
            json_type(p, '$.product_id') AS k_prod, json_extract(p, '$.product_id')::varchar AS prod_text,
-           json_type(p, '$.revenue') AS k_rev,
+           json_type(p, '$.revenue') AS k_rev, json_extract(p, '$.revenue')::varchar AS rev_text,
            try_cast(json_extract(p, '$.revenue')::varchar AS decimal(38, 10)) AS rev,
            json_type(p, '$.event_type') AS k_type, json_type(p, '$.category') AS k_cat,
            json_type(p, '$.device') AS k_dev, json_type(p, '$.traffic_source') AS k_src
@@ -26,7 +26,8 @@ SELECT feed_offset, received_at,
                       OR (k_prod IN ('UBIGINT', 'BIGINT') AND try_cast(prod_text AS bigint) IS NOT NULL))
                  AND (coalesce(k_rev, 'NULL') = 'NULL'
                       OR (k_rev IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND rev IS NOT NULL
-                          AND rev = round(rev, 2) AND abs(rev) < 100000000))
+                          AND (regexp_full_match(rev_text, '-?[0-9]+(\.[0-9]{1,2}0*)?')
+                               OR (contains(lower(rev_text), 'e') AND rev = round(rev, 2))) AND abs(rev) < 100000000))
                  AND coalesce(k_type, 'NULL') IN ('NULL', 'VARCHAR')
                  AND coalesce(k_cat, 'NULL') IN ('NULL', 'VARCHAR')
                  AND coalesce(k_dev, 'NULL') IN ('NULL', 'VARCHAR')

@@ -8,7 +8,7 @@ WITH b AS (
     WHERE rn = 1
 ), u AS (
     SELECT f.user_id, f.first_category,
-           count(*) FILTER (WHERE b.event_timestamp >= f.first_ts
+           count(DISTINCT b.event_id) FILTER (WHERE b.event_timestamp >= f.first_ts
                               AND b.event_timestamp <= f.first_ts + INTERVAL 30 DAY) > 1 AS repeated
     FROM f JOIN b ON b.user_id = f.user_id
     GROUP BY 1, 2
