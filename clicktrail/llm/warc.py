@@ -52,6 +52,7 @@ def plan_records(pages: DataFrame) -> DataFrame:
                         F.sha2(payload, 256).alias("payload_digest"))
     groups = (rows.where(F.col("payload_bytes") >= REVISIT_BYTES).groupBy("payload_digest")
               .agg(F.min("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1"))
+    groups = materialise(groups, "equal-payloads")  # its size is known now: if small, the pages stay where they are
     original = F.when(F.col("original") != F.coalesce("page_id", F.col("original") + 1), F.col("original"))
     return (rows.join(groups, "payload_digest", "left").withColumn("refers_to", original)
             .withColumn("html", F.when(F.col("refers_to").isNull(), F.col("html"))).drop("original", "copies"))
