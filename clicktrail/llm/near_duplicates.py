@@ -98,23 +98,27 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shingles = shingle_set(text)
             sizes.append(len(shingles))
             digests.append(blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
-            signatures.append(signature(shingles).tobytes() + sketch(shingles).tobytes() if len(shingles) else None)
+            signatures.append(signature(shingles).tobytes() if len(shingles) else None)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())],
             names=["doc_id", "n_shingles", "digest", "signature"])
 
 
+def _sketch_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sketches = [sketch(shingle_set(text)).tobytes() for text in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketches, pa.binary())], names=["node", "sketch"])
+
+
 def _bands(signatures: np.ndarray) -> np.ndarray:
     """Both collections of bands, one 64-bit value for each band."""
     pairs = signatures.reshape(-1, 2 * BANDS, ROWS).astype(np.uint64)
     return _mix((pairs[..., 0] << np.uint64(32)) | pairs[..., 1])
 
 
-def _unpack(packed: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Signatures, a row for each node, and sketches."""
-    cut = 4 * FUNCTIONS
-    return (np.frombuffer(b"".join(p[:cut] for p in packed), dtype=np.uint32).reshape(-1, FUNCTIONS),
-            [np.frombuffer(p, dtype=np.uint32, offset=cut) for p in packed])
+def _unpack(signatures: pa.Array) -> np.ndarray:
+    """Signatures as numbers, a row for each node."""
+    return np.frombuffer(b"".join(signatures.to_pylist()), dtype=np.uint32).reshape(-1, FUNCTIONS)
 
 
 def _keys(first: np.ndarray, second: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -126,7 +130,7 @@ def _bucket_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tables = np.arange(BANDS * BANDS, dtype=np.uint64).reshape(BANDS, BANDS)
     for batch in batches:
         if batch.num_rows:
-            bands = _bands(_unpack(batch.column(1).to_pylist())[0])
+            bands = _bands(_unpack(batch.column(1)))
             keys = _keys(bands[:, :BANDS, None], bands[:, None, BANDS:], tables).reshape(-1)
             node = np.repeat(batch.column(0).to_numpy(), BANDS * BANDS)
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(node)], names=["bucket", "node"])
@@ -150,8 +154,15 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``texts`` of some nodes. These come from a written table: if it is small, Spark filters texts where they are read."""
+    return texts.join(nodes.distinct(), "node", "left_semi")
+
+
 def _linked_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets are similar enough."""
+    pairs = materialise(pairs.distinct(), "pairs")
+    texts = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), texts)
     one = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     other = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
     both = pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b")
@@ -167,7 +178,8 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def pairs(rows: pa.Table) -> pa.RecordBatch:
         node, component, side, size = (rows.column(c).to_numpy() for c in ("node", "component", "side", "n_shingles"))
         bucket = rows.column("bucket")[0].as_py()
-        values, sketches = _unpack(rows.column("signature").to_pylist())
+        values = _unpack(rows.column("signature"))
+        sketches = [np.frombuffer(s, dtype=np.uint32) for s in rows.column("sketch").to_pylist()]
         bands = _bands(values)
         right = np.flatnonzero(side != 0)
         found: list[tuple[int, int]] = []
@@ -197,17 +209,19 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pairs(pa.Table.from_batches(held).combine_chunks())
 
 
-def _missed_pairs(buckets: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
+def _missed_pairs(buckets: DataFrame, nodes: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs across components in buckets that hold several of them."""
     placed = buckets.join(found, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     mixed = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                           F.count("*").alias("members")).where("low < high")
              .select("bucket", F.ceil(F.col("members") / CHUNK).cast("int").alias("chunks")))
-    rows = placed.join(mixed, "bucket").join(nodes.select("node", "n_shingles", "signature"), "node")
+    members = materialise(placed.join(mixed, "bucket"), "mixed")
+    sketches = map_batches(_texts_of(members.select("node"), texts), _sketch_texts, "node bigint, sketch binary")
+    rows = members.join(nodes.select("node", "n_shingles", "signature").join(sketches, "node"), "node")
     own = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
     met = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     met = met.select(
-        "bucket", "node", "component", "n_shingles", "signature",
+        "bucket", "node", "component", "n_shingles", "signature", "sketch",
         F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"),
         F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1).alias("side"))
     return map_batches(met.repartition("meeting").sortWithinPartitions("meeting"), _across, "a bigint, b bigint")
@@ -232,12 +246,11 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     buckets = map_batches(nodes.select("node", "signature"), _bucket_keys, "bucket bigint, node bigint")
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.count("*").alias("members")).where("members > 1")
     buckets = materialise(buckets.join(shared.drop("members"), "bucket"), "buckets")
-    pairs = buckets.where("node > low").select(F.col("node").alias("a"), F.col("low").alias("b")).distinct()
-    texts = rows.withColumnRenamed("doc_id", "node").join(
-        buckets.select("node").distinct(), "node", "left_semi")
+    pairs = buckets.where("node > low").select(F.col("node").alias("a"), F.col("low").alias("b"))
+    texts = rows.withColumnRenamed("doc_id", "node")
     links = materialise(_linked_pairs(pairs, texts), "confirmed")
     found = connected_components(links)
-    missed = _linked_pairs(_missed_pairs(buckets.select("bucket", "node"), nodes, found).distinct(), texts)
+    missed = _linked_pairs(_missed_pairs(buckets.select("bucket", "node"), nodes, found, texts), texts)
     found = connected_components(links.unionByName(missed))
     named = nodes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     return (described.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")
