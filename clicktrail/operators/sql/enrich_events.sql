@@ -1,21 +1,15 @@
--- Stand-in raw events: hashed ids, product, catalogue category and revenue.
-WITH e AS ({expand_session_seeds}),
-listing AS (
-    SELECT product_id,
-           first(category ORDER BY category NULLS FIRST, price NULLS FIRST) AS category,
-           first(price ORDER BY category NULLS FIRST, price NULLS FIRST) AS price
-    FROM products GROUP BY product_id
-), x AS (
-    SELECT e.*, CASE WHEN event_type != 'page_view' THEN product_id_raw END AS product_id,
-           md5(concat_ws('|', 'event-id', session_num::varchar, event_pos::varchar)) AS hx
-    FROM e
+-- Stand-in raw events: id, product, category from the catalogue, and revenue of purchases.
+WITH listed AS (
+    SELECT * FROM products
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY category NULLS FIRST, price NULLS FIRST) = 1
+), events AS (
+    SELECT *, CASE WHEN event_type <> 'page_view' THEN product_id_raw END AS product_id,
+           md5('event-id|' || session_num || '|' || event_pos) AS h,
+           (('0x' || md5('basket|' || session_num)[1:15])::bigint % 200 + 100)::decimal(3, 0) AS percent
+    FROM ({expand_session_seeds})
 )
-SELECT substr(hx, 1, 8) || '-' || substr(hx, 9, 4) || '-' || substr(hx, 13, 4) || '-' || substr(hx, 17, 4)
-         || '-' || substr(hx, 21, 12) AS event_id,
-       x.user_id, x.event_timestamp, x.event_type, x.product_id, l.category, x.device, x.traffic_source,
-       CASE WHEN x.event_type = 'purchase'
-            THEN round(coalesce(l.price, 50.00)
-                       * ((100 + ('0x' || substr(md5(concat_ws('|', x.session_num::varchar, 'qty')), 1, 15))::bigint
-                          % 200) / 100)::decimal(5, 2), 2)
+SELECT concat_ws('-', h[1:8], h[9:12], h[13:16], h[17:20], h[21:32]) AS event_id,
+       user_id, event_timestamp, event_type, e.product_id, category, device, traffic_source,
+       CASE WHEN event_type = 'purchase' THEN round(coalesce(price, 50.00) * percent * 0.01, 2)
             ELSE 0 END::decimal(10, 2) AS revenue
-FROM x LEFT JOIN listing l ON x.product_id = l.product_id
+FROM events e LEFT JOIN listed l ON e.product_id = l.product_id

@@ -1,10 +1,7 @@
--- Stand-in catalogue sized like the products table: ids 1..n, cycling categories, hashed prices.
-WITH sz AS (SELECT greatest(10, count(DISTINCT product_id)) AS n FROM products),
-ids AS (SELECT unnest(range(sz.n)) AS i FROM sz)
-SELECT i + 1 AS product_id,
-       'Product ' || (i + 1)::varchar AS product_name,
+-- Stand-in catalogue with as many products as the products table (at least ten).
+SELECT product_id,
+       'Product ' || product_id AS product_name,
        ['Electronics', 'Clothing', 'Home & Garden', 'Sports & Outdoors', 'Books',
-        'Beauty', 'Toys & Games', 'Food & Grocery', 'Automotive', 'Health'][(i % 10) + 1] AS category,
-       ((500 + ('0x' || substr(md5(concat_ws('|', (i + 1)::varchar, 'price')), 1, 15))::bigint % 19500)::decimal(12, 0)
-        / 100)::decimal(8, 2) AS price
-FROM ids
+        'Beauty', 'Toys & Games', 'Food & Grocery', 'Automotive', 'Health'][(product_id - 1) % 10 + 1] AS category,
+       ((('0x' || md5('price|' || product_id)[1:15])::bigint % 19500 + 500)::decimal(7, 0) * 0.01)::decimal(8, 2) AS price
+FROM (SELECT unnest(range(1, greatest(10, count(DISTINCT product_id)) + 1)) AS product_id FROM products)

@@ -1,26 +1,26 @@
--- Stand-in visit bursts sized like web_events (about 8.5 events per burst), anchored at 2026-12-01.
-WITH sz AS (
-    SELECT greatest(1, round(count(*) / 8.5))::bigint AS bursts,
-           greatest(1, count(DISTINCT user_id))::bigint AS users
+-- Stand-in visit bursts in the 30 days before 2026-12-01, one for every 8.5 rows of web_events.
+WITH sizes AS (
+    SELECT greatest(1, round(count(*) / 8.5))::bigint AS bursts, greatest(1, count(DISTINCT user_id)) AS users
     FROM web_events
-), ids AS (SELECT unnest(range(sz.bursts)) AS s, sz.users FROM sz),
-u AS (
-    SELECT s, ('0x' || substr(md5(concat_ws('|', s::varchar, 'user')), 1, 15))::bigint % users + 1 AS user_id
-    FROM ids
+), visits AS (
+    SELECT unnest(range(bursts)) AS session_num, users FROM sizes
+), hashed AS (
+    SELECT session_num, users, md5('visit|' || session_num) AS h FROM visits
+), drawn AS (
+    SELECT session_num,
+           ('0x' || h[1:10])::bigint % users + 1 AS user_id,
+           ('0x' || h[11:20])::bigint % 2592000 AS seconds_before,
+           ('0x' || h[21:24])::int % 8 + 5 AS session_length,
+           ('0x' || h[25:28])::int % 100 AS device_percent,
+           ('0x' || h[29:32])::int % 100 AS source_percent
+    FROM hashed
 )
-SELECT s AS session_num, user_id,
-       TIMESTAMP '2026-12-01 00:00:00'
-         - to_seconds(('0x' || substr(md5(concat_ws('|', s::varchar, 'time')), 1, 15))::bigint % 2592000)
-         AS session_start_ts,
-       (5 + ('0x' || substr(md5(concat_ws('|', s::varchar, 'length')), 1, 15))::bigint % 8)::int AS session_length,
-       CASE WHEN ('0x' || substr(md5(concat_ws('|', s::varchar, 'device')), 1, 15))::bigint % 10 < 5 THEN 'desktop'
-            WHEN ('0x' || substr(md5(concat_ws('|', s::varchar, 'device')), 1, 15))::bigint % 10 < 8 THEN 'mobile'
-            ELSE 'tablet' END AS device,
-       CASE WHEN ('0x' || substr(md5(concat_ws('|', s::varchar, 'source')), 1, 15))::bigint % 10 < 2 THEN 'direct'
-            WHEN ('0x' || substr(md5(concat_ws('|', s::varchar, 'source')), 1, 15))::bigint % 10 < 4 THEN 'email'
-            WHEN ('0x' || substr(md5(concat_ws('|', s::varchar, 'source')), 1, 15))::bigint % 10 < 7 THEN 'paid_search'
-            WHEN ('0x' || substr(md5(concat_ws('|', s::varchar, 'source')), 1, 15))::bigint % 10 < 9 THEN 'organic'
+SELECT session_num, user_id,
+       TIMESTAMP '2026-12-01 00:00:00' - to_seconds(seconds_before) AS session_start_ts,
+       session_length,
+       CASE WHEN device_percent < 50 THEN 'desktop' WHEN device_percent < 80 THEN 'mobile' ELSE 'tablet' END AS device,
+       CASE WHEN source_percent < 20 THEN 'direct' WHEN source_percent < 40 THEN 'email'
+            WHEN source_percent < 70 THEN 'paid_search' WHEN source_percent < 90 THEN 'organic'
             ELSE 'social' END AS traffic_source,
-       (('0x' || substr(md5(concat_ws('|', user_id::varchar, 'primary_cat')), 1, 15))::bigint % 10)::int
-         AS user_primary_cat
-FROM u
+       (('0x' || md5('favourite|' || user_id)[1:15])::bigint % 10)::int AS user_primary_cat
+FROM drawn
