@@ -33,6 +33,7 @@ FUNCTIONS = 2 * BANDS * ROWS
 #: Estimates rule a pair out only when they lie this many standard deviations under a similarity of 0.75.
 DEVIATIONS = 4
 SKETCHED = 512
+NODES_PER_TASK = 10_000  # each fills BANDS * BANDS buckets, and a task should sort its rows in memory
 CHUNK = 1000  # nodes of a large bucket that meet in one comparison
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -243,7 +244,8 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     classes = described.where("digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("node"), F.min("n_shingles").alias("n_shingles"), F.min("signature").alias("signature"))
     nodes = materialise(classes, "classes").where("node is not null")
-    buckets = map_batches(nodes.select("node", "signature"), _bucket_keys, "bucket bigint, node bigint")
+    spread = nodes.select("node", "signature").repartition(nodes.count() // NODES_PER_TASK + 1, "node")
+    buckets = map_batches(spread, _bucket_keys, "bucket bigint, node bigint")
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.count("*").alias("members")).where("members > 1")
     buckets = materialise(buckets.join(shared.drop("members"), "bucket"), "buckets")
     pairs = buckets.where("node > low").select(F.col("node").alias("a"), F.col("low").alias("b"))
