@@ -217,8 +217,8 @@ def approx_product_pairs(events: DataFrame, fraction: float = 0.25,
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
     scale = 1_000_000
-    kept = user_products(events).where(
-        F.col("user_id").isNull() | (draw(scale, F.col("user_id"), "sample") < int(fraction * scale)))
+    kept = materialize(user_products(events).where(
+        F.col("user_id").isNull() | (draw(scale, F.col("user_id"), "sample") < int(fraction * scale))))
     pairs = pairs_with_lift(product_cooccurrence(kept, max_chunk), kept)
     return pairs.select(
         "product_a", "category_a", "product_b", "category_b",

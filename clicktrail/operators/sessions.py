@@ -238,17 +238,12 @@ def event_gaps(events: DataFrame) -> DataFrame:
     """
     blocks = minute_blocks(events).select("user_id", "block", "total_events")
     w = Window.partitionBy("user_id").orderBy("block")
-    between = (
-        blocks
-        .select((F.col("block") - F.lag("block").over(w)).alias("gap_minutes"),
-                (F.col("total_events") - 1).alias("inside"))
-    )
-    inside = between.select(F.lit(0).cast("bigint").alias("gap_minutes"),
-                            F.col("inside").alias("pairs"))
-    across = between.where(F.col("gap_minutes").isNotNull()).select(
-        "gap_minutes", F.lit(1).cast("bigint").alias("pairs"))
+    inside = F.struct(F.lit(0).cast("bigint").alias("gap_minutes"), (F.col("total_events") - 1).alias("pairs"))
+    across = F.struct(F.col("gap").alias("gap_minutes"), F.lit(1).cast("bigint").alias("pairs"))
     return (
-        inside.unionByName(across)
+        blocks.withColumn("gap", F.col("block") - F.lag("block").over(w))
+        .select(F.inline(F.array(inside, across)))
+        .where(F.col("gap_minutes").isNotNull())
         .groupBy("gap_minutes").agg(F.sum("pairs").alias("pairs"))
         .where(F.col("pairs") > 0)
     )
