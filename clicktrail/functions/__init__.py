@@ -2,7 +2,6 @@
 
 from clicktrail.functions.draws import draw, pick, uuid_text
 from clicktrail.functions.time import (
-    boundary_minutes,
     boundary_seconds,
     micros_between,
     minute_tick,
@@ -10,6 +9,6 @@ from clicktrail.functions.time import (
 )
 
 __all__ = [
-    "boundary_minutes", "boundary_seconds", "draw", "micros_between", "minute_tick",
+    "boundary_seconds", "draw", "micros_between", "minute_tick",
     "pick", "second_tick", "uuid_text",
 ]

@@ -30,11 +30,6 @@ def second_tick(ts) -> Column:
     return (_col(ts) - _origin()).cast("interval second").cast("decimal(20,6)").cast("bigint")
 
 
-def boundary_minutes(start, end) -> Column:
-    """Minute boundaries crossed going from ``start`` to ``end``."""
-    return minute_tick(end) - minute_tick(start)
-
-
 def boundary_seconds(start, end) -> Column:
     """Second boundaries crossed going from ``start`` to ``end``."""
     return second_tick(end) - second_tick(start)

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicktrail.functions.time import micros_between
+from clicktrail.operators.affinity import materialize
 from clicktrail.schema import SEGMENT
 
+# Estimated fifths lie well within this share of the users around the exact ones.
+FIFTH_MARGIN, FIFTH_ACCURACY = 0.001, 10_000
+
 
 def daily_sessions(sessions: DataFrame) -> DataFrame:
     """Per calendar day of session start: sessions, conversions, users, revenue, mean duration."""
@@ -46,6 +51,54 @@ def user_session_stats(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _fifth_bounds(measures: DataFrame, users: int) -> dict[tuple[str, int], object]:
+    """For each measure and k from 1 to 4, the value that users above the k-th fifth exceed.
+
+    This is the value at position ceil(k * users / 5) in ascending order.
+    Estimated quantiles bracket it; only the values within the brackets are
+    then put in order, and what lies below them is counted.
+    """
+    sides = [k / 5 + side for k in range(1, 5) for side in (-FIFTH_MARGIN, FIFTH_MARGIN)]
+    brackets = measures.groupBy("measure").agg(
+        F.percentile_approx("value", sides, FIFTH_ACCURACY).alias("near")).select("measure", F.inline(F.array(*[
+            F.struct(F.lit(k).alias("fifth"), F.lit(-(-k * users // 5)).alias("position"),
+                     F.col("near")[2 * k - 2].alias("low"), F.col("near")[2 * k - 1].alias("high"))
+            for k in range(1, 5)])))
+    counted = (measures.join(F.broadcast(brackets), "measure").where("value <= high")
+               .groupBy("measure", "fifth", "position", F.expr("CASE WHEN value >= low THEN value END").alias("value"))
+               .agg(F.count(F.lit(1)).alias("users")))
+    ordered = Window.partitionBy("measure", "fifth").orderBy(F.asc_nulls_first("value"))
+    reached = counted.withColumn("reached", F.sum("users").over(ordered)).where("value IS NOT NULL AND reached >= position")
+    return {(r.measure, r.fifth): r.bound
+            for r in reached.groupBy("measure", "fifth").agg(F.min("value").alias("bound")).collect()}
+
+
+def user_segments(sessions: DataFrame) -> DataFrame:
+    """Users scored from 1 to 5 by recency, frequency and revenue, for lifecycle targeting.
+
+    A score is 1 + floor(5 * r / n), with n users of whom r have a strictly
+    smaller value, so equal values get equal scores. ``segment`` joins the three
+    digits. Revenue that is NULL counts as 0. Twelve bounds decide all scores,
+    so users are never ranked in one task.
+    """
+    users = materialize(user_session_stats(sessions).select(
+        "user_id", "last_session_end", "sessions",
+        F.coalesce("revenue", F.lit(0)).cast("decimal(30,2)").alias("revenue")))
+    values = {
+        "recency": micros_between(F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), "last_session_end"),
+        "frequency": F.col("sessions"),
+        "revenue": F.col("revenue"),
+    }
+    values = {name: value.cast("decimal(38,2)") for name, value in values.items()}
+    measures = users.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("measure"), value.alias("value")) for name, value in values.items()])))
+    bounds = _fifth_bounds(measures, users.count())
+    scores = {
+        f"{name}_score": sum(((value > F.lit(bounds.get((name, k)))).cast("int") for k in range(1, 5)), F.lit(1))
+        for name, value in values.items()}
+    return users.withColumns(scores).withColumn("segment", F.concat(*[F.col(s).cast("string") for s in scores]))
+
+
 def session_duration_quantiles(sessions: DataFrame,
                                quantiles: Sequence[float] = (0.5, 0.9, 0.99),
                                accuracy: int = 10000) -> DataFrame:
@@ -166,11 +219,11 @@ def session_paths(events, inactivity_minutes: int = 30):
         F.array_join(F.transform(F.array_sort(reached), lambda x: x["step"]), ">").alias("path"),
         F.col("purchase").isNotNull().alias("converted"),
     )
-    total = paths.select(F.count(F.lit(1))).scalar()
+    everything = Window.partitionBy(F.lit(1))  # over the grouped paths, at most 65
     return paths.groupBy("path").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if("converted").alias("converted_sessions"),
-    ).withColumn("share_pct", F.round(F.col("sessions") / total * 100, 2))
+    ).withColumn("share_pct", F.round(F.col("sessions") / F.sum("sessions").over(everything) * 100, 2))
 
 
 def last_touch_revenue(events, inactivity_minutes: int = 30):

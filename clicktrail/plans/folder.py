@@ -83,6 +83,10 @@ def user_session_stats(spark, data_dir):
     return rp.user_session_stats(sessionize(spark, data_dir))
 
 
+def user_segments(spark, data_dir):
+    return rp.user_segments(sessionize(spark, data_dir))
+
+
 def session_duration_quantiles(spark, data_dir):
     return rp.session_duration_quantiles(sessionize(spark, data_dir))
 

@@ -52,7 +52,7 @@ def analytics_job(spark: SparkSession, events_table: str, funnel_output: str,
     events = read_events(spark, events_table)
     input_events = events.count()
     funnel_rows = write_table(fn.funnel(events), funnel_output, "overwrite")
-    pair_rows = write_table(af.product_pairs(events), pairs_output, "overwrite")
+    pair_rows = write_table(af.product_pairs(events, ordered=False), pairs_output, "overwrite")
     sizes = spark.createDataFrame(
         [("funnel", funnel_rows), ("pairs", pair_rows)],
         T.StructType([T.StructField("output", T.StringType()),
