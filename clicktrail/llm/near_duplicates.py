@@ -35,6 +35,7 @@ DEVIATIONS = 4
 SKETCHED = 512
 NODES_PER_TASK = 10_000  # each fills BANDS * BANDS buckets, and a task should sort its rows in memory
 CHUNK = 1000  # nodes of a large bucket that meet in one comparison
+MARKS = 2**26  # bits of the map that rules out texts before they are moved: 8 MB at any input size
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _RANDOM = np.random.Generator(np.random.PCG64(5))
@@ -156,8 +157,18 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """``texts`` of some nodes. These come from a written table: if it is small, Spark filters texts where they are read."""
-    return texts.join(nodes.distinct(), "node", "left_semi")
+    """``texts`` of some nodes, which come from a written table.
+
+    A bit map of the nodes' hashes rules out most other texts where they are
+    read, so that those are not shuffled. The join after it is exact.
+    """
+    nodes = nodes.distinct()
+    slot = F.pmod(F.xxhash64("node"), F.lit(MARKS)) + 1
+    part, position = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    marks = nodes.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(position).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("bigint")
+    likely = texts.join(F.broadcast(marks), part == F.col("part")).where(F.getbit(byte, (position % 8).cast("int")) == 1)
+    return likely.select("node", "text").join(nodes, "node")  # a semi-join would be moved before the one with the map
 
 
 def _linked_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
