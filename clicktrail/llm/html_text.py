@@ -38,10 +38,12 @@ ASIDE_NAMES = frozenset(
     "navbar navigation newsletter notice notification overlay pager pagination popup promo promotion related "
     "replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 
+#: Name and value as browsers read them. A quoted value has any length; a quote that is never closed is a plain character.
+_ATTRIBUTE = r"[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]++)?+)?+"
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|svg|textarea|iframe|object|video|audio|canvas)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]{0,2000}\"|'[^']{0,2000}'|[\"'])*?)>"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[\s/]++|" + _ATTRIBUTE + r")*+)(?:>|\Z)"
     r"|<[!?/][^>]*>", re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")

@@ -126,6 +126,16 @@ def test_main_text_leaves_the_frame_out():
     assert html_text.main_text(None) == html_text.main_text("<nav>x") == ""
 
 
+@pytest.mark.parametrize("value", ["data:image/png;base64," + "A" * 5000, "data:image/svg+xml,<svg><text>no</text>" + "B" * 5000])
+def test_long_attributes_are_not_text(value):
+    # Made-up pages; the last two have broken markup on purpose.
+    image = f'<img src="{value}" alt="x">'
+    page = f'{image}<article><p>First words.</p>{image}<p>See <a href="u">more</a>.</p>{image}<p class="x">Last.</p></article>'
+    assert html_text.main_text(page) == "First words.\n\nSee more.\n\nLast."
+    assert html_text.main_text(f'<article><p>Cut off here.</p><img src="{value[:30]}') == "Cut off here."
+    assert html_text.main_text('<article><p title="open>One.</p><p>Two.') == "One.\n\nTwo."
+
+
 def test_archives_give_pages_back(spark):
     page = "<p>" + "long enough " * 20
     rows = [(3, "http://a.example/x", page), (1, "http://b.example/", page), (2, None, "é"), (4, "http://a.example/x", None)]
