@@ -31,12 +31,19 @@ BLOCK_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ASIDE_TAGS = frozenset("nav footer aside form menu dialog head button select label fieldset".split())
 MAIN_TAGS = frozenset(("article", "main"))
-#: Parts of class names, ids and roles that mark what surrounds the main text.
+#: Class names, ids and roles that mark what surrounds the main text.
 ASIDE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs byline comment comments "
+    "ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies disqus footer form gdpr header login masthead menu menubar modal nav "
     "navbar navigation newsletter notice notification overlay pager pagination popup promo promotion related "
     "replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Words that leave the sense of a compound name as it is, as in "site-footer" but not in "with-sidebar".
+PLAIN_WORDS = frozenset(
+    "area bar block body bottom box button buttons container icons inner item items latest links list main page popular "
+    "posts recent section site slot text top unit wrap wrapper".split())
+#: What may hold articles of its own, which are not the page's.
+HOLDER_TAGS = frozenset(("nav", "footer", "aside", "menu", "dialog"))
+HOLDER_NAMES = frozenset("comment comments disqus related replies reply".split())
 
 #: Name and value as browsers read them. A quoted value has any length; a quote that is never closed is a plain character.
 _ATTRIBUTE = r"[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]++)?+)?+"
@@ -45,7 +52,7 @@ _MARKUP = re.compile(
     r"|<(?P<raw>script|style|noscript|template|svg|textarea|iframe|object|video|audio|canvas)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[\s/]++|" + _ATTRIBUTE + r")*+)(?:>|\Z)"
     r"|<[!?/][^>]*>", re.IGNORECASE | re.DOTALL)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+_PARTS = re.compile(r"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]++))?+)?+")
 _WORD = re.compile(r"[a-z]+")
 
 SIBLING_EDGE, STEP_EDGE = 1.0, 0.5
@@ -59,6 +66,7 @@ class Element:
     parent: Element | None
     depth: int
     aside: bool
+    holder: bool  # aside, and so are articles in it
     main: bool
     link: bool
 
@@ -70,18 +78,30 @@ class Block:
     element: Element
 
 
+def _aside_words(attributes: str, parent: Element) -> set[str]:
+    """Words of the class names, id and role that mark an element as aside."""
+    found: set[str] = set()
+    for name, *values in _PARTS.findall(attributes):
+        if name.lower() in ("class", "id", "role"):
+            for value in "".join(values).lower().split():
+                words = set(_WORD.findall(value)) - PLAIN_WORDS
+                if words <= ASIDE_NAMES:
+                    found |= words
+    return found - {"header"} if parent.main else found
+
+
 def _open(tag: str, attributes: str, parent: Element) -> Element:
-    aside = tag in ASIDE_TAGS or tag == "header" and not parent.main
-    if attributes and not aside:
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-        aside = tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(_WORD.findall(names))
-    return Element(tag, parent, parent.depth + 1, parent.aside or aside, parent.main or tag in MAIN_TAGS,
-                   parent.link or tag == "a")
+    """A new element. Names of outer elements, often mere layout, say nothing on an article or the main element."""
+    words = _aside_words(attributes, parent) if attributes and tag not in ("html", "body", "main") else set()
+    holder = tag != "main" and (parent.holder or tag in HOLDER_TAGS or not HOLDER_NAMES.isdisjoint(words))
+    aside = holder or bool(words) or tag in ASIDE_TAGS or tag == "header" and not parent.main
+    return Element(tag, parent, parent.depth + 1, aside or parent.aside and tag not in MAIN_TAGS, holder,
+                   parent.main or tag in MAIN_TAGS, parent.link or tag == "a")
 
 
 def blocks_of(html: str) -> list[Block]:
     """Text blocks in page order, with character references decoded and white space made single."""
-    here = Element("", None, 0, False, False, False)
+    here = Element("", None, 0, False, False, False, False)
     found: list[Block] = []
     parts: list[str] = []
     linked = 0

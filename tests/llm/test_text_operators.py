@@ -136,6 +136,21 @@ def test_long_attributes_are_not_text(value):
     assert html_text.main_text('<article><p title="open>One.</p><p>Two.') == "One.\n\nTwo."
 
 
+@pytest.mark.parametrize("wrapper", ['class="content with-sidebar"', 'id="no-header"', 'class="sidebar"', "data-x='<b class=\"ad\">'"])
+def test_names_of_wrappers_do_not_hide_the_article(wrapper):
+    text = "A sentence of the story. " * 9
+    page = (f'<div {wrapper}><div class="site-footer">{text}</div><article class="post tag-cookies"><div class="header"><h1>Title</h1>'
+            f'</div><p class="byline">By A. Writer</p><p>{text}</p><div class="cookie-notice">{text}</div></article>'
+            f'<section class="comments"><article><p>{text}</p></article></section></div>')
+    assert html_text.main_text(page) == f"Title\n\nBy A. Writer\n\n{text.strip()}"
+
+
+def test_names_of_layouts_do_not_hide_plain_pages():
+    text = "A sentence of the story. " * 9
+    for name in ("content with-sidebar", "no-header", "content-sidebar-wrap"):
+        assert html_text.main_text(f'<div class="{name}"><p>{text}</p></div>') == text.strip()
+
+
 def test_archives_give_pages_back(spark):
     page = "<p>" + "long enough " * 20
     rows = [(3, "http://a.example/x", page), (1, "http://b.example/", page), (2, None, "é"), (4, "http://a.example/x", None)]
