@@ -152,8 +152,10 @@ def blocks_of(html: str) -> list[Block]:
 def content_score(block: Block) -> float:
     """Positive if the block by itself looks like content."""
     element, size = block.element, len(block.text)
-    score = min(size / 80, 2.0) - 1.0 - 4.0 * min(1.0, block.linked / size)
-    return score + 3.0 * element.main - 8.0 * element.aside
+    score = min(size / 80, 2.0) - 1.0 + 3.0 * element.main - 8.0 * element.aside
+    if element.main and not element.aside:  # links are content here, such as a list of sources
+        return score
+    return score - 4.0 * min(1.0, block.linked / size)
 
 
 def _distance(a: Element, b: Element) -> int:

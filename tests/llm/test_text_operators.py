@@ -151,6 +151,14 @@ def test_names_of_layouts_do_not_hide_plain_pages():
         assert html_text.main_text(f'<div class="{name}"><p>{text}</p></div>') == text.strip()
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_lists_of_links_stay_in_the_article(tag):
+    links = "".join(f"<li><a href='/{k}'>Source {k}</a></li>" for k in range(12))
+    page = (f"<ul>{links}</ul><{tag}><p>{'A sentence of the story. ' * 9}</p><nav><ul>{links}</ul></nav><h2>Sources</h2>"
+            f"<ul>{links}</ul></{tag}><div><ul>{links}</ul></div>")
+    assert html_text.main_text(page).split("\n\n")[1:] == ["Sources", *(f"Source {k}" for k in range(12))]
+
+
 def test_archives_give_pages_back(spark):
     page = "<p>" + "long enough " * 20
     rows = [(3, "http://a.example/x", page), (1, "http://b.example/", page), (2, None, "é"), (4, "http://a.example/x", None)]
