@@ -136,13 +136,17 @@ class LanguageModel:
         return names, scores
 
 
+def _has_letter(text: str) -> Column:
+    return F.rlike(text, F.lit(r"\p{L}"))
+
+
 def fit_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Learn from the rows of ``docs`` (``doc_id``, ``text``, ``lang``) that have a text and a language.
 
     About ``sample_rows`` whole documents of each language are read, chosen by
     a hash of ``doc_id``; this bounds the model whatever the size of ``docs``.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.rlike("text", F.lit(r"\p{L}"))).select("doc_id", "lang", "text")
+    labelled = docs.where(F.col("lang").isNotNull() & _has_letter("text")).select("doc_id", "lang", "text")
     sizes = labelled.groupBy("lang").count().collect()
     share = F.lit(0.0)
     for row in sizes:
@@ -192,6 +196,13 @@ def identify_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataF
 
 
 def keep_identified(docs: DataFrame, least_score: float = 0.5, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """The rows of ``docs`` whose language is clear, with all their columns."""
+    """The rows of ``docs`` whose language is clear, with all their columns.
+
+    The model learns from the labelled rows that are not held out. Without any,
+    as in an unlabelled crawl, no language can be told from another, and every
+    text that has a letter is kept.
+    """
     model = fit_languages(docs.where(~held_out(F.col("doc_id"))), sample_rows)
+    if not model.languages:
+        return docs.where(_has_letter("text"))
     return docs.where(language_of(F.col("text"), model, docs)["score"] >= least_score)

@@ -177,6 +177,13 @@ def test_languages_of_held_out_documents(spark):
     assert n > 100 and right > 0.95
 
 
+def test_texts_stay_where_no_language_is_known(docs):
+    held = docs.where(language.held_out(F.col("doc_id")))
+    for unknown in (docs.withColumn("lang", F.lit(None).cast("string")), held.withColumn("lang", F.lit("en"))):
+        want = collections.Counter((r["doc_id"], r["text"]) for r in unknown.collect() if any(map(str.isalpha, r["text"] or "")))
+        assert want and rows_of(language.keep_identified(unknown), "doc_id", "text") == want
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     for found in (packing.pack_documents(none, tokenizer_file("byte_bpe_50k.json")), quality.score_quality(none),
