@@ -273,6 +273,20 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, with all columns of ``docs``."""
-    kept = link_near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").cast("bigint").eqNullSafe(F.col("_kept")), "left_semi")
+    """One row of each group of near duplicates, that with the smallest id, with all columns of ``docs``.
+
+    Repeated rows, rows that share an id and rows without one are documents of
+    their own here, so one row of a group stays whatever its ids are. Rows
+    with a null or empty text are in no group and all stay.
+    """
+    own = F.col("doc_id").cast("bigint")
+    rows, ids = docs.agg(F.count("*"), F.count_distinct(own)).first()
+    if rows == ids:
+        kept = link_near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept"))
+        return docs.join(kept, own == F.col("_kept"), "left_semi")
+    numbered = materialise(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = link_near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"))
+    first = F.min(F.struct(own.isNull(), own, "_row"))["_row"]
+    kept = (numbered.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+            .groupBy("component_id").agg(first.alias("_row")))
+    return numbered.join(kept, "_row", "left_semi").select(docs.columns)

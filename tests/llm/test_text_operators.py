@@ -97,6 +97,20 @@ def test_near_duplicates_are_joined(docs):
     assert found[0]["n_shingles"] == 0 and found[0]["kept"] and found[1]["component_id"] == 1
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, two, three, four = (made_up_text(s, 300) for s in range(40, 44))
+    near = three.replace("river", "lake", 3)
+    rows = [(1, one), (1, one), (None, two), (None, two), (None, three), (None, near), (5, four), (3, four), (7, made_up_text(44, 300)),
+            (7, made_up_text(45, 300)), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    left = near_duplicates.drop_near_duplicates(docs)
+    found = [(r["doc_id"], r["text"]) for r in left.collect()]
+    assert sum(text in (three, near) for _, text in found) == 1
+    rest = [row for row in found if row[1] not in (three, near)]
+    assert collections.Counter(rest) == collections.Counter([(1, one), (None, two), (3, four), *rows[8:]])
+    assert rows_of(repeated_passages.cut_repeats(left), "doc_id", "text") == collections.Counter(r for r in found if r[1])
+
+
 def test_repeats_match_a_search_of_all_strings(docs):
     texts = [(r["doc_id"], (r["text"] or "").encode()) for r in docs.collect()]
     seen = collections.Counter(data[k:k + 200] for _, data in texts for k in range(len(data) - 199))
