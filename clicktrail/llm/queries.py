@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import (bpe, fingerprints, html_text, language, packing, quality, repeated_passages, token_counts,
-                            warc)
+from clicktrail.llm import (best_fit, bpe, fingerprints, html_text, language, packing, periodic_runs, quality,
+                            repeated_passages, token_counts, warc)
 from clicktrail.llm import near_duplicates as near_duplicate_sets
 from clicktrail.llm.support import tokenizer_file
 
@@ -31,6 +31,25 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def tightly_packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in as few training sequences of 4,096 tokens as best fit gives."""
+    pieces = best_fit.pack_best_fit(_documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs in each text of ``docs`` as digests, with the run that repeats most often."""
+    found = periodic_runs.detect_runs(docs)
+    more_often = lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+    most = found.withColumn("most", F.reduce("runs", F.get("runs", F.lit(0)), more_often))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    return most.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of each document, and whether it passes the rules."""
     return quality.score_quality(_documents(spark, data_dir))
