@@ -1,4 +1,4 @@
-"""Reports built on the sessions table."""
+"""Reports on sessions, users and products."""
 
 from __future__ import annotations
 
@@ -257,3 +257,23 @@ def last_touch_revenue(events, inactivity_minutes: int = 30):
         )
         .withColumn("conversion_rate", F.round(F.col("converted_sessions") / F.col("sessions") * 100, 2))
     )
+
+
+def cohort_retention(events: DataFrame) -> DataFrame:
+    """Weekly retention: of the users first seen in a week, how many have events in each later week.
+
+    ``events`` should be cleaned: a wrong clock would put its user in a wrong
+    cohort. Weeks start on Monday. Returns ``cohort_week``, ``week_number``
+    (whole weeks since then), ``cohort_users``, ``active_users`` and
+    ``retention``, their share; weeks in which no one of a cohort was active
+    are absent. Each user is reduced to the set of its active weeks before
+    users are compared, and that set grows with the calendar, not with events.
+    """
+    known = events.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
+    weeks = known.groupBy("user_id").agg(F.collect_set(F.trunc(F.to_date("event_timestamp"), "week")).alias("weeks"))
+    active = weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    counts = active.groupBy("cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("int").alias("week_number")).agg(
+        F.count("*").alias("active_users"))
+    everyone = F.max(F.when(F.col("week_number") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("cohort_users", everyone).select(
+        "cohort_week", "week_number", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.operators import affinity as af
+from clicktrail.operators import cleaning
 from clicktrail.operators import funnel as fn
 from clicktrail.operators import generate as gen
 from clicktrail.operators import model as md
@@ -310,3 +311,24 @@ def session_paths(spark, data_dir):
 
 def last_touch_revenue(spark, data_dir):
     return rp.last_touch_revenue(events_at(spark, data_dir))
+
+
+# Jobs on cleaned events
+
+def clean_events_job(spark, data_dir):
+    return jobs.clean_events_job(spark, os.path.join(data_dir, "web_events.parquet"), os.path.join(data_dir, "products.parquet"),
+                                 "clicktrail.clean_events", "clicktrail.quarantined_events")
+
+
+def cohort_retention(spark, data_dir):
+    return rp.cohort_retention(cleaning.clean_events(events_at(spark, data_dir), products_at(spark, data_dir)))
+
+
+def recommend_products_job(spark, data_dir):
+    return jobs.recommend_products_job(spark, os.path.join(data_dir, "web_events.parquet"),
+                                       os.path.join(data_dir, "products.parquet"), "clicktrail.recommendations")
+
+
+def purchase_propensity_job(spark, data_dir):
+    return jobs.purchase_propensity_job(spark, os.path.join(data_dir, "web_events.parquet"), os.path.join(data_dir, "products.parquet"),
+                                        shared_dir(spark, "models"), "clicktrail.purchase_propensity", dt.datetime(2026, 12, 1))

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktrail.operators import affinity as af
+from clicktrail.operators import cleaning
 from clicktrail.operators import funnel as fn
 from clicktrail.operators import generate as gen
 from clicktrail.operators import model as md
 from clicktrail.operators import profile as pf
+from clicktrail.operators import propensity as pp
+from clicktrail.operators import recommend
 from clicktrail.operators import sessions as ss
 from clicktrail.schema import DEFAULT_TIMEOUT_MINUTES, EVENT_COLUMNS
-from clicktrail.sources.tables import ensure_namespace, read_events, write_table
+from clicktrail.sources.tables import ensure_namespace, read_events, read_products, write_table
 
 
 @dataclass
@@ -67,7 +70,7 @@ def train_purchase_model_job(spark: SparkSession, source_table: str, model_root:
 
     Fails, storing nothing, when there are no training rows or the version exists.
     """
-    if md.model_exists(spark, model_root, model_name, version):
+    if md.version_exists(spark, model_root, model_name, version):
         raise FileExistsError(f"model {model_name} {version} already exists")
     train = md.purchase_training_set(read_events(spark, source_table))
     model = md.fit_purchase_model(train)
@@ -107,6 +110,43 @@ def score_purchases_job(spark: SparkSession, source_table: str, model_root: str,
     return spark.table(output_table)
 
 
+def clean_events_job(spark: SparkSession, events_source: str, products_source: str, clean_table: str,
+                     quarantine_table: str) -> DataFrame:
+    """Replace the clean events table, and the table of rows set aside with their reason."""
+    checked = af.materialize(cleaning.check_events(read_events(spark, events_source), read_products(spark, products_source)))
+    write_table(checked.where("reason is null").select(*EVENT_COLUMNS), clean_table)
+    write_table(checked.where("reason is not null"), quarantine_table)
+    return spark.table(clean_table)
+
+
+def recommend_products_job(spark: SparkSession, events_source: str, products_source: str, output_table: str,
+                           k: int = 10) -> DataFrame:
+    """Replace the recommendations table: for every buyer, the ``k`` products to offer next."""
+    write_table(recommend.recommend_products(read_events(spark, events_source), read_products(spark, products_source), k), output_table)
+    return spark.table(output_table)
+
+
+def purchase_propensity_job(spark: SparkSession, events_source: str, products_source: str, model_root: str, output_table: str,
+                            as_of: dt.datetime, horizon_days: int = 7, alpha: float = 1.0,
+                            model_name: str = "PURCHASE_PROPENSITY", version: str = md.DEFAULT_VERSION) -> DataFrame:
+    """Learn who buys within the horizon, store the model, and replace the table of every user's probability.
+
+    Works on cleaned events. Fails, storing nothing, when the version exists or
+    the training users do not include both buyers and others.
+    """
+    if md.version_exists(spark, model_root, model_name, version):
+        raise FileExistsError(f"model {model_name} {version} already exists")
+    events = cleaning.clean_events(read_events(spark, events_source), read_products(spark, products_source))
+    events = af.materialize(events.where("user_id is not null").select("user_id", "event_timestamp", "event_type"))
+    train = pp.propensity_training_set(events, as_of, horizon_days)
+    weights = pp.fit_propensity(train, alpha)
+    coefficients = spark.createDataFrame([(t, None, float(w), float(alpha)) for t, w in zip(pp.TERMS, weights)],
+                                         "term string, category string, value double, alpha double")
+    md.store_version(coefficients, model_root, model_name, version, train.drop("user_id"))
+    write_table(pp.score_propensity(weights, events, as_of), output_table)
+    return spark.table(output_table)
+
+
 def setup_event_tables(spark: SparkSession, database: str, anchor: dt.datetime,
                        n_products: int = 200, n_bursts: int = 6000, users: int = 1000,
                        days: int = 30) -> DataFrame:
