@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from clicktrail.llm.components import connected_components
-from clicktrail.llm.support import map_batches, materialise
+from clicktrail.llm.support import map_batches, materialise, unused_column
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 12, 2  # bands in each of the two collections, MinHash values in a band
@@ -138,7 +138,7 @@ def _bucket_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(node)], names=["bucket", "node"])
 
 
-_remembered_set = lru_cache(maxsize=4000)(shingle_set)
+_remembered_set = lru_cache(maxsize=1000)(shingle_set)
 
 
 def _set_again(text: str) -> np.ndarray:
@@ -281,12 +281,13 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     own = F.col("doc_id").cast("bigint")
     rows, ids = docs.agg(F.count("*"), F.count_distinct(own)).first()
+    row = unused_column(docs, "row")
     if rows == ids:
-        kept = link_near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept"))
-        return docs.join(kept, own == F.col("_kept"), "left_semi")
-    numbered = materialise(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = link_near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"))
-    first = F.min(F.struct(own.isNull(), own, "_row"))["_row"]
-    kept = (numbered.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
-            .groupBy("component_id").agg(first.alias("_row")))
-    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
+        kept = link_near_duplicates(docs).where("kept").select(F.col("doc_id").alias(row))
+        return docs.join(kept, own == F.col(row), "left_semi")
+    numbered = materialise(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = link_near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"))
+    first = F.min(F.struct(own.isNull(), own, row))[row]
+    kept = (numbered.select(row, "doc_id").join(groups.select(F.col("doc_id").alias(row), "component_id"), row)
+            .groupBy("component_id").agg(first.alias(row)))
+    return numbered.join(kept, row, "left_semi").select(docs.columns)

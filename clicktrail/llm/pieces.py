@@ -16,7 +16,7 @@ import numpy as np
 import tiktoken
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_ENTRIES = 500_000
+MEMO_ENTRIES = 200_000
 
 _LOOSE_SPACE = re.compile(r" (?=\s|\Z)")
 _PIECE_START = re.compile(r" (?=\S)")

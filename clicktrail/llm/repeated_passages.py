@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.llm.support import map_batches, materialise
+from clicktrail.llm.support import map_batches, materialise, unused_column
 
 LENGTH = 200
 ANCHOR = 40
@@ -189,8 +189,8 @@ def join_spans(spans: list[dict] | None) -> tuple[np.ndarray, np.ndarray]:
     return start[new], reach[np.append(np.flatnonzero(new)[1:], len(start)) - 1]
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_row", F.xxhash64(F.col("doc_id"), F.col("text")))
+def _keyed(docs: DataFrame, name: str = "_row") -> DataFrame:
+    return docs.withColumn(name, F.xxhash64(F.col("doc_id"), F.col("text")))
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
@@ -230,12 +230,13 @@ def _cut_out(text: pa.Array, spans: pa.Array) -> pa.Array:
                                       names=["n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def _with_rest(docs: DataFrame) -> DataFrame:
-    """``docs`` with the struct ``_rest``: its texts without repeats, and how much went."""
-    spans = materialise(find_repeats(docs), "repeats").groupBy("_row").agg(
-        F.collect_list(F.struct("start", "end")).alias("_spans"))
+def _with_rest(docs: DataFrame, rest: str) -> DataFrame:
+    """``docs`` with a struct named ``rest``: its texts without repeats, and how much went."""
+    row, spans = unused_column(docs, "_row"), unused_column(docs, "_spans")
+    found = materialise(find_repeats(docs), "repeats").groupBy(F.col("_row").alias(row)).agg(
+        F.collect_list(F.struct("start", "end")).alias(spans))
     cut = F.arrow_udf(_cut_out, "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
-    return _keyed(docs).join(spans, "_row", "left").withColumn("_rest", cut("text", "_spans")).drop("_row", "_spans")
+    return _keyed(docs, row).join(found, row, "left").withColumn(rest, cut("text", spans)).drop(row, spans)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -248,7 +249,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     null ``doc_id`` is carried along. An empty table gives no rows, and other
     columns are not read.
     """
-    return _with_rest(docs.select("doc_id", "text")).select("doc_id", "_rest.*")
+    return _with_rest(docs.select("doc_id", "text"), "rest").select("doc_id", "rest.*")
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
@@ -257,7 +258,8 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     Where a cut went through a character, its other bytes go as well. Texts
     without repeats stay as they are. All columns are kept.
     """
-    rest = F.btrim(F.make_valid_utf8(F.col("_rest.kept").cast("string")), F.lit(" \n"))
-    cut = _with_rest(docs).withColumn(
-        "text", F.when(F.col("_rest.n_removed") > 0, F.replace(rest, F.lit("\ufffd"), F.lit(""))).otherwise(F.col("text")))
+    rest = unused_column(docs, "rest")
+    left = F.btrim(F.make_valid_utf8(F.col(rest)["kept"].cast("string")), F.lit(" \n"))
+    cut = _with_rest(docs, rest).withColumn(
+        "text", F.when(F.col(rest)["n_removed"] > 0, F.replace(left, F.lit("\ufffd"), F.lit(""))).otherwise(F.col("text")))
     return cut.where(F.col("text") != "").select(docs.columns)
