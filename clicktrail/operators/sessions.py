@@ -92,7 +92,8 @@ def number_blocks(blocks: DataFrame, inactivity_minutes: int = DEFAULT_TIMEOUT_M
     )
 
 
-def _session_id(user: Column, k: Column) -> Column:
+def session_id(user: Column, k: Column) -> Column:
+    """Id of a user's ``k``-th session."""
     return F.concat(user.cast("string"), F.lit("-"), k.cast("string"))
 
 
@@ -127,7 +128,7 @@ def sessions_from_blocks(blocks: DataFrame, inactivity_minutes: int = DEFAULT_TI
         F.min("touch").alias("touch"),
     )
     return sessions.select(
-        _session_id(F.col("user_id"), F.col("k")).alias("session_id"),
+        session_id(F.col("user_id"), F.col("k")).alias("session_id"),
         "user_id",
         "session_start",
         "session_end",
@@ -212,7 +213,7 @@ def assign_sessions(events: DataFrame, inactivity_minutes: int = DEFAULT_TIMEOUT
     )
     expanded = tagged.select(
         "event_id", "user_id", "event_timestamp",
-        _session_id(F.col("user_id"), F.col("k")).alias("session_id"),
+        session_id(F.col("user_id"), F.col("k")).alias("session_id"),
         F.inline(F.array(first_copy, later_copies)),
     )
     return replicate_rows(expanded, "_n").select(

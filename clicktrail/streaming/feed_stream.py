@@ -17,7 +17,10 @@ State kept per job:
   dates it touches, so a late event updates the visit of its own date;
 * sessions: minute blocks partitioned by (user bucket, batch); sessions of the
   user buckets a batch touches are rebuilt from their blocks, so late events
-  can extend, merge or renumber sessions already written.
+  can extend, merge or renumber sessions already written;
+* cart reminders: cart minutes partitioned as the minute blocks, and for each
+  batch the reminders of the users it touches. A user's latest set is valid,
+  so a late event adds, changes or withdraws reminders without rewriting any.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktrail.operators import carts
 from clicktrail.operators import funnel as fn
 from clicktrail.operators import profile as pf
 from clicktrail.operators import sessions as ss
@@ -254,3 +258,43 @@ def current_sessions(spark: SparkSession, state: FeedState) -> DataFrame:
               "add_to_carts bigint, purchases bigint, session_revenue decimal(20,2), converted boolean, "
               "device string, traffic_source string, user_bucket int")
     return _read_or_empty(spark, state.path("sessions"), schema).select(*SESSION_COLUMNS)
+
+
+# Cart reminders
+
+_CART_SCHEMA = ("user_id bigint, block bigint, product_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, "
+                "last_event struct<event_timestamp: timestamp_ntz, event_id: string, event_type: string>, "
+                "user_bucket int, ingest_batch bigint")
+_REMINDER_SCHEMA = ("user_id bigint, reminders array<struct<session_id: string, session_end: timestamp_ntz, "
+                    "products: array<bigint>>>, ingest_batch bigint")
+
+
+def cart_reminders_batch(spark: SparkSession, batch: DataFrame, batch_id: int, loaded_events: DataFrame,
+                         state: FeedState, inactivity_minutes: int = DEFAULT_TIMEOUT_MINUTES,
+                         buckets: int = SESSION_BUCKETS) -> None:
+    """Store one micro-batch's cart minutes, and the reminders that its users have now (safe to replay)."""
+    events = accept_batch(spark, batch, batch_id, loaded_events, state)
+    number = F.lit(batch_id).cast("bigint")
+    minutes = carts.cart_minutes(events).withColumn("user_bucket", _bucket(buckets)).withColumn("ingest_batch", number)
+    _write_batch(minutes, state.path("carts"), "user_bucket", "ingest_batch")
+    stored = _read_or_empty(spark, state.path("carts"), _CART_SCHEMA).where(F.col("ingest_batch") <= batch_id)
+    users = stored.where(F.col("ingest_batch") == batch_id).select("user_bucket", "user_id").distinct()
+    theirs = stored.join(users, ["user_bucket", "user_id"], "left_semi")
+    reminders = carts.left_in_carts(theirs, inactivity_minutes).groupBy("user_id").agg(
+        F.collect_list(F.struct("session_id", "session_end", "products")).alias("reminders"))
+    now = users.join(reminders, "user_id", "left").select("user_id", "reminders", number.alias("ingest_batch"))
+    _write_batch(now, state.path("reminders"), "ingest_batch")
+
+
+def stream_cart_reminders(spark: SparkSession, stream: DataFrame, loaded_events: DataFrame, state: FeedState,
+                          inactivity_minutes: int = DEFAULT_TIMEOUT_MINUTES, buckets: int = SESSION_BUCKETS) -> None:
+    """Keep the list of visits that ended with products in the cart, for reminder mails."""
+    _run(stream, state, lambda batch, batch_id: cart_reminders_batch(
+        spark, batch, batch_id, loaded_events, state, inactivity_minutes, buckets))
+
+
+def current_cart_reminders(spark: SparkSession, state: FeedState) -> DataFrame:
+    """The reminders that hold now: of every user, those of the last batch with events of that user."""
+    latest = _read_or_empty(spark, state.path("reminders"), _REMINDER_SCHEMA).groupBy("user_id").agg(
+        F.max_by(F.struct("reminders"), "ingest_batch").alias("latest"))
+    return latest.select("user_id", F.inline("latest.reminders")).select("session_id", "user_id", "session_end", "products")
