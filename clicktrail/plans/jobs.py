@@ -51,9 +51,16 @@ class AnalyticsReport:
 
 def analytics_job(spark: SparkSession, events_table: str, funnel_output: str,
                   pairs_output: str) -> AnalyticsReport:
-    """Count the events, then replace the funnel table and the product-pairs table."""
-    events = read_events(spark, events_table)
-    input_events = events.count()
+    """Count the events, then replace the funnel table and the product-pairs table.
+
+    The events are read once and stored as distinct combinations of what both
+    tables look at, with their number; repeated views by crawlers and heavy
+    users collapse before they are shuffled.
+    """
+    day = F.to_date("event_timestamp").cast("timestamp_ntz").alias("event_timestamp")
+    events = af.materialize(read_events(spark, events_table).groupBy(
+        "user_id", "traffic_source", "device", day, "event_type", "product_id", "category").agg(F.count("*").alias("n")))
+    input_events = events.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     funnel_rows = write_table(fn.funnel(events), funnel_output, "overwrite")
     pair_rows = write_table(af.product_pairs(events, ordered=False), pairs_output, "overwrite")
     sizes = spark.createDataFrame(

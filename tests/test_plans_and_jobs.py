@@ -1,6 +1,7 @@
 """Physical plans stay JVM-side and push filters down; jobs write and refuse what they should."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from clicktrail.operators import model as md
 from clicktrail.plans import folder, jobs
@@ -86,3 +87,16 @@ def test_results_do_not_depend_on_session_time_zone(spark, name):
         assert local.count() == len(utc)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_analytics_job_reads_the_events_once(spark):
+    events = folder.events_at(spark, sf_dir("sf0.001"))
+    read = spark.sparkContext.accumulator(0)
+
+    def note(event_id):
+        read.add(1)
+        return True
+
+    events.where(F.udf(note, "boolean")("event_id")).createOrReplaceTempView("counted_events")
+    report = jobs.analytics_job(spark, "counted_events", "jobs_tests.funnel", "jobs_tests.pairs")
+    assert read.value == report.input_events == events.count()
