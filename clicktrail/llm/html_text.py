@@ -12,7 +12,7 @@ short line within an article stays and a long notice within a menu goes.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass
 from html import unescape
 
@@ -29,7 +29,7 @@ BLOCK_TAGS = frozenset(
     "form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td "
     "tfoot th thead title tr ul".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-ASIDE_TAGS = frozenset("nav footer aside form menu dialog head button select label fieldset".split())
+ASIDE_TAGS = frozenset("nav footer aside menu dialog head button select label fieldset".split())
 MAIN_TAGS = frozenset(("article", "main"))
 #: Class names, ids and roles that mark what surrounds the main text.
 ASIDE_NAMES = frozenset(
@@ -69,6 +69,7 @@ class Element:
     holder: bool  # aside, and so are articles in it
     main: bool
     link: bool
+    form: Element | None = None  # the form around it, unless an article or the main element lies between
 
 
 @dataclass(slots=True)
@@ -95,8 +96,10 @@ def _open(tag: str, attributes: str, parent: Element) -> Element:
     words = _aside_words(attributes, parent) if attributes and tag not in ("html", "body", "main") else set()
     holder = tag != "main" and (parent.holder or tag in HOLDER_TAGS or not HOLDER_NAMES.isdisjoint(words))
     aside = holder or bool(words) or tag in ASIDE_TAGS or tag == "header" and not parent.main
-    return Element(tag, parent, parent.depth + 1, aside or parent.aside and tag not in MAIN_TAGS, holder,
+    made = Element(tag, parent, parent.depth + 1, aside or parent.aside and tag not in MAIN_TAGS, holder,
                    parent.main or tag in MAIN_TAGS, parent.link or tag == "a")
+    made.form = None if tag in MAIN_TAGS else made if tag == "form" and not parent.form else parent.form
+    return made
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -149,11 +152,24 @@ def blocks_of(html: str) -> list[Block]:
     return found
 
 
-def content_score(block: Block) -> float:
-    """Positive if the block by itself looks like content."""
+def page_form(blocks: list[Block]) -> Element | None:
+    """The form that holds more than half of the text outside asides: layout that a server put around the page."""
+    sizes: Counter[int] = Counter()
+    forms: dict[int, Element | None] = {}
+    for block in blocks:
+        if not block.element.aside:
+            sizes[id(block.element.form)] += len(block.text)
+            forms[id(block.element.form)] = block.element.form
+    most = max(sizes, key=sizes.__getitem__, default=None)
+    return forms[most] if most is not None and 2 * sizes[most] > sizes.total() else None
+
+
+def content_score(block: Block, layout: Element | None = None) -> float:
+    """Positive if the block by itself looks like content. Forms other than ``layout`` are asides."""
     element, size = block.element, len(block.text)
-    score = min(size / 80, 2.0) - 1.0 + 3.0 * element.main - 8.0 * element.aside
-    if element.main and not element.aside:  # links are content here, such as a list of sources
+    aside = element.aside or element.form is not None and element.form is not layout
+    score = min(size / 80, 2.0) - 1.0 + 3.0 * element.main - 8.0 * aside
+    if element.main and not aside:  # links are content here, such as a list of sources
         return score
     return score - 4.0 * min(1.0, block.linked / size)
 
@@ -173,37 +189,51 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
     """The side of each node in a minimum cut; True is the side of positive scores.
 
     Positive scores are capacities from the source, negative ones to the sink,
-    and ``edges`` join two nodes in both directions. Flow is pushed along
-    shortest paths until no path is left.
+    and ``edges`` join two nodes in both directions. Every phase measures the
+    steps from the source once and then fills all shortest paths.
     """
-    left = list(scores)
-    room: list[dict[int, float]] = [{} for _ in scores]
-    for a, b, capacity in edges:
-        room[a][b] = room[a].get(b, 0) + capacity
-        room[b][a] = room[b].get(a, 0) + capacity
+    source, sink = len(scores), len(scores) + 1
+    ends: list[int] = []  # edge e leads to ends[e], and e ^ 1 back
+    room: list[float] = []
+    leaving: list[list[int]] = [[] for _ in range(len(scores) + 2)]
+    terminal = [(source, i, s, 0.0) if s > 0 else (i, sink, -s, 0.0) for i, s in enumerate(scores)]
+    for a, b, forth, back in terminal + [(a, b, c, c) for a, b, c in edges]:
+        leaving[a].append(len(ends))
+        leaving[b].append(len(ends) + 1)
+        ends += (b, a)
+        room += (forth, back)
     while True:
-        before = {i: -1 for i, s in enumerate(left) if s > 1e-9}
-        queue, end = deque(before), -1
-        while queue and end < 0:
+        steps = [-1] * len(leaving)
+        steps[source] = 0
+        queue = deque([source])
+        while queue:
             a = queue.popleft()
-            for b, capacity in room[a].items():
-                if capacity > 1e-9 and b not in before:
-                    before[b] = a
-                    if left[b] < -1e-9:
-                        end = b
-                        break
-                    queue.append(b)
-        if end < 0:
-            return [i in before for i in range(len(left))]
-        path = [end]
-        while before[path[-1]] >= 0:
-            path.append(before[path[-1]])
-        flow = min(left[path[-1]], -left[end], *(room[a][b] for b, a in zip(path, path[1:])))
-        for b, a in zip(path, path[1:]):
-            room[a][b] -= flow
-            room[b][a] += flow
-        left[path[-1]] -= flow
-        left[end] += flow
+            for e in leaving[a]:
+                if room[e] > 1e-9 and steps[ends[e]] < 0:
+                    steps[ends[e]] = steps[a] + 1
+                    queue.append(ends[e])
+        if steps[sink] < 0:
+            return [step >= 0 for step in steps[:source]]
+        untried = [list(edges_out) for edges_out in leaving]
+        path: list[int] = []
+        here = source
+        while here != source or untried[source]:
+            if here == sink:
+                flow = min(room[e] for e in path)
+                for e in path:
+                    room[e] -= flow
+                    room[e ^ 1] += flow
+                full = next(k for k, e in enumerate(path) if room[e] <= 1e-9)
+                here = ends[path[full] ^ 1]
+                del path[full:]
+            elif not untried[here]:
+                here = ends[path.pop() ^ 1]
+                untried[here].pop()
+            elif room[e := untried[here][-1]] > 1e-9 and steps[ends[e]] == steps[here] + 1:
+                path.append(e)
+                here = ends[e]
+            else:
+                untried[here].pop()
 
 
 def main_text(html: str | None) -> str:
@@ -217,7 +247,8 @@ def main_text(html: str | None) -> str:
         if parent in last:
             edges.append((last[parent], i, SIBLING_EDGE / (i - last[parent])))
         last[parent] = i
-    kept = minimum_cut([content_score(b) for b in blocks], edges)
+    layout = page_form(blocks)
+    kept = minimum_cut([content_score(b, layout) for b in blocks], edges)
     return "\n\n".join(b.text for b, keep in zip(blocks, kept) if keep)
 
 
