@@ -332,3 +332,8 @@ def recommend_products_job(spark, data_dir):
 def purchase_propensity_job(spark, data_dir):
     return jobs.purchase_propensity_job(spark, os.path.join(data_dir, "web_events.parquet"), os.path.join(data_dir, "products.parquet"),
                                         shared_dir(spark, "models"), "clicktrail.purchase_propensity", dt.datetime(2026, 12, 1))
+
+
+def forecast_demand_job(spark, data_dir):
+    return jobs.forecast_demand_job(spark, os.path.join(data_dir, "web_events.parquet"), os.path.join(data_dir, "products.parquet"),
+                                    "clicktrail.demand_forecasts", dt.date(2026, 12, 1))

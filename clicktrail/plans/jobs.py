@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktrail.operators import affinity as af
-from clicktrail.operators import cleaning
+from clicktrail.operators import cleaning, demand
 from clicktrail.operators import funnel as fn
 from clicktrail.operators import generate as gen
 from clicktrail.operators import model as md
@@ -133,6 +133,14 @@ def recommend_products_job(spark: SparkSession, events_source: str, products_sou
     return spark.table(output_table)
 
 
+def forecast_demand_job(spark: SparkSession, events_source: str, products_source: str, output_table: str,
+                        as_of: dt.date) -> DataFrame:
+    """Replace the forecasts table: purchases of every product to expect on the seven days from ``as_of`` on."""
+    events = cleaning.clean_events(read_events(spark, events_source), read_products(spark, products_source))
+    write_table(demand.forecast_demand(af.materialize(events.where("event_type = 'purchase'")), as_of), output_table)
+    return spark.table(output_table)
+
+
 def purchase_propensity_job(spark: SparkSession, events_source: str, products_source: str, model_root: str, output_table: str,
                             as_of: dt.datetime, horizon_days: int = 7, alpha: float = 1.0,
                             model_name: str = "PURCHASE_PROPENSITY", version: str = md.DEFAULT_VERSION) -> DataFrame:

@@ -99,21 +99,16 @@ def write_table(df: DataFrame, name: str, mode: str = "overwrite") -> int:
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
+    """A new folder name under the cluster's shared checkpoint folder.
 
-    The root is ``spark.checkpoint.dir`` (the folder every executor can reach);
-    when the session names none, the SparkContext's checkpoint folder, and as a
-    last resort a ``_checkpoints`` folder beside the table warehouse, which is
-    then also registered as the checkpoint folder.
+    That is ``spark.checkpoint.dir``, else the checkpoint folder set on the
+    SparkContext. A session with neither fails: a folder of its own choice might
+    be one that other machines don't see.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = sc.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_checkpoints"
-        sc.setCheckpointDir(root)
-    elif not sc.getCheckpointDir():
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return "/".join([root.rstrip("/"), *parts, uuid.uuid4().hex])

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clicktrail.operators import cleaning, propensity, recommend, reports
+from clicktrail.operators import cleaning, demand, propensity, recommend, reports
 from clicktrail.operators.sql import reference_sql
 from clicktrail.plans import jobs
 from clicktrail.plans.folder import events_at, products_at
@@ -111,3 +111,32 @@ def test_propensity_needs_buyers_and_others(spark):
         propensity.fit_propensity(propensity.propensity_training_set(only_buyers, AS_OF))
     with pytest.raises(ValueError):
         propensity.fit_propensity(propensity.propensity_training_set(only_buyers.limit(0), AS_OF))
+
+
+def test_forecasts_equal_a_plain_computation(spark, clean):
+    rows = clean.where("event_type = 'purchase' and product_id is not null").select("product_id", "event_timestamp").collect()
+    start = AS_OF - dt.timedelta(days=28)
+    counts, weekdays = defaultdict(lambda: [0] * 28), [0] * 7
+    for product, time in rows:
+        if start <= time < AS_OF:
+            counts[product][(time - start).days] += 1
+            weekdays[(time - start).days % 7] += 1
+    factors = [7 * n / sum(weekdays) for n in weekdays]
+    wanted = {}
+    for product, days in counts.items():
+        x = [n and n / factors[d % 7] for d, n in enumerate(days)]
+        tried = []
+        for weight in (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9):
+            level, error = x[0], 0
+            for value in x[1:]:
+                error += (value - level) ** 2
+                level = weight * value + (1 - weight) * level
+            tried.append((round(error, 9), weight, level))
+        for d in range(7):
+            wanted[product, (AS_OF + dt.timedelta(days=d)).date()] = min(tried)[2] * factors[d]
+    found = {(r.product_id, r.forecast_date): r.expected_purchases for r in demand.forecast_demand(clean, AS_OF.date()).collect()}
+    assert found == pytest.approx(wanted) and len(wanted) > 100
+    assert demand.forecast_demand(clean.limit(0), AS_OF.date()).isEmpty()
+    repeated = clean.unionByName(clean.withColumn("event_id", F.concat("event_id", F.lit("-again"))))
+    doubled = {(r.product_id, r.forecast_date): r.expected_purchases for r in demand.forecast_demand(repeated, AS_OF.date()).collect()}
+    assert doubled == pytest.approx({key: 2 * value for key, value in found.items()})
