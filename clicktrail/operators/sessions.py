@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.functions.time import boundary_seconds, minute_tick, second_tick
+from clicktrail.functions.time import boundary_seconds, minute_tick
 from clicktrail.operators.common import replicate_rows
 from clicktrail.schema import DEFAULT_TIMEOUT_MINUTES, SESSION_COLUMNS
 
@@ -172,35 +172,32 @@ def assign_sessions(events: DataFrame, inactivity_minutes: int = DEFAULT_TIMEOUT
     as far as ordering goes: they are first collapsed with a count (partial
     aggregation, so a huge group of copies never reaches one task) and
     expanded again at the end, the later copies having their own time as
-    predecessor and no new session. The distinct rows are grouped into
-    one-second sub-blocks of a user; only the first row of a sub-block can
-    open a session, so the session numbering runs over sub-blocks (bounded by
-    the seconds a user was active) and the row-level window that finds each
-    row's predecessor only sorts one user's distinct rows within one second.
+    predecessor and no new session. Only the first row of a minute block can
+    open a session, so sessions are numbered over blocks as in ``sessionize``,
+    and the row-level window that finds each row's predecessor sorts one
+    user's distinct rows of one minute.
+
+    The blocks are taken from the collapsed rows. Both uses need the same
+    columns of them, so Spark reads and shuffles the events once.
     """
     _check(inactivity_minutes, gap_mode)
     order = ["event_timestamp", "event_id", "device", "traffic_source"]
     rows = (
         sessionable(events)
-        .groupBy("user_id", second_tick("event_timestamp").alias("sub"), *order)
+        .groupBy("user_id", minute_tick("event_timestamp").alias("block"), *order)
         .agg(F.count(F.lit(1)).alias("_copies"))
+        # Always true. They give both uses of the rows the same columns and filters, without which each would shuffle its own.
+        .where("block is not null and _copies > 0")
     )
-    subs = rows.groupBy("user_id", "sub").agg(
+    blocks = rows.groupBy("user_id", "block").agg(
         F.min("event_timestamp").alias("first_ts"),
         F.max("event_timestamp").alias("last_ts"),
     )
-    w_sub = Window.partitionBy("user_id").orderBy("sub")
-    subs = (
-        subs
-        .withColumn("prev_last", F.lag("last_ts").over(w_sub))
-        .withColumn("opens", _starts_session(F.col("prev_last"), F.col("first_ts"),
-                                             inactivity_minutes, gap_mode))
-        .withColumn("k", F.sum("opens").over(
-            w_sub.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .select("user_id", "sub", "prev_last", "opens", "k")
-    )
-    w_row = Window.partitionBy("user_id", "sub").orderBy(*order)
-    tagged = rows.withColumn("prev_in", F.lag("event_timestamp").over(w_row)).join(subs, ["user_id", "sub"])
+    numbered = number_blocks(blocks, inactivity_minutes, gap_mode).select(
+        "user_id", "block", "k", F.col("is_new_session").alias("opens"),
+        F.lag("last_ts").over(Window.partitionBy("user_id").orderBy("block")).alias("prev_last"))
+    w_row = Window.partitionBy("user_id", "block").orderBy(*order)
+    tagged = rows.withColumn("prev_in", F.lag("event_timestamp").over(w_row)).join(numbered, ["user_id", "block"])
     first_copy = F.struct(
         F.coalesce("prev_in", "prev_last").alias("prev_event_ts"),
         F.when(F.col("prev_in").isNull(), F.col("opens")).otherwise(0).cast("int").alias("is_new_session"),

@@ -86,3 +86,10 @@ def test_assign_sessions_many_copies(spark):
     assert sum(r.is_new_session for r in out) == 1
     assert sum(1 for r in out if r.prev_event_ts is None) == 1
     assert len({r.session_id for r in out}) == 1
+
+
+def test_assign_sessions_reads_the_events_once(spark):
+    tagged = folder.assign_sessions(spark, sf_dir())
+    tagged.collect()
+    plan = tagged._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
