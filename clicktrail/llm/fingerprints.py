@@ -1,15 +1,16 @@
 """Order MinHash fingerprints of documents, which follow edit distance rather than shared words.
 
 A document is the sequence of its three-word strings, equal ones numbered in
-text order. They are ranked by hash, then by that number. The hash range is cut
-into equal parts; from each part the two lowest-ranked strings are taken, put
-back into text order and hashed as a pair. Moved text thus changes the
+text order. String and number are hashed together. The hash range is cut into
+equal parts; from each part the two strings of lowest hash are taken, put back
+into text order and hashed as a pair. Moved text thus changes the
 fingerprint although the words stay the same. One ranking serves all parts, so
 a text is hashed once. Everything is a column expression of built-in functions.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 WORDS = 3
 PART_BITS = 6  # 64 parts
-PLACE_BITS = 24
+PLACE_BITS = 30  # more places than the longest possible text has words
+_PLACE = (1 << PLACE_BITS) - 1
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -25,13 +27,28 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _with_place(hashed: Column, place: Column) -> Column:
+    """Both in one number that sorts by hash, then place."""
+    return hashed.bitwiseAND(F.lit(~_PLACE)).bitwiseOR(place.cast("bigint"))
+
+
+def _occurrences(strings: Column) -> Column:
+    """For each of the sorted strings with places, how many equal ones come before it in the text."""
+    def string(i: Column) -> Column:
+        return F.shiftright(F.get(strings, i), PLACE_BITS)
+
+    firsts = F.filter(F.sequence(F.lit(0), F.size(strings) - 1), lambda i: (i == 0) | (string(i) != string(F.greatest(i - 1, F.lit(0)))))
+    return _let(firsts, lambda starts: F.flatten(F.transform(
+        starts, lambda start, j: F.sequence(F.lit(0), F.coalesce(F.get(starts, j + 1), F.size(strings)) - start - 1))))
+
+
 def _ranked(words: Column) -> Column:
-    """Hash and place of every string of words in one number, sorted; places of equal strings keep text order."""
-    hashed = F.transform(
+    """Hash (of string and occurrence number) and place of every string of words in one number, sorted."""
+    placed = F.sort_array(F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(words) - WORDS, F.lit(0))),
-        lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WORDS)])
-        .bitwiseAND(F.lit(-1 << PLACE_BITS)).bitwiseOR(i.cast("bigint").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))))
-    return F.sort_array(hashed)
+        lambda i: _with_place(F.xxhash64(*[F.get(words, i + k) for k in range(WORDS)]), i)))
+    return _let(placed, lambda strings: _let(_occurrences(strings), lambda numbers: F.sort_array(F.transform(
+        strings, lambda x, i: _with_place(F.xxhash64(F.shiftright(x, PLACE_BITS), F.get(numbers, i)), x.bitwiseAND(F.lit(_PLACE)))))))
 
 
 def _part(ranked: Column) -> Column:
@@ -42,7 +59,7 @@ def _pairs(ranked: Column) -> Column:
     """For each part of the hash range that holds a string, a hash of its two lowest in text order."""
     def pair(low: Column, i: Column) -> Column:
         high = F.get(ranked, i + 1)
-        place = F.lit((1 << PLACE_BITS) - 1)
+        place = F.lit(_PLACE)
         one, other = F.shiftright(low, PLACE_BITS), F.shiftright(high, PLACE_BITS)
         both = (F.when(high.isNull() | (_part(high) != _part(low)), F.xxhash64(one))
                 .when(low.bitwiseAND(place) < high.bitwiseAND(place), F.xxhash64(one, other))
@@ -71,6 +88,21 @@ def likeness(one: Column, other: Column) -> Column:
     return F.when(parts == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(one, other)) / parts)
 
 
+def _numbers(values: list[int]) -> Column:
+    return F.array(*map(F.lit, values)).cast("array<bigint>")
+
+
+def _range_of(value: Column, cuts: list[int]) -> Column:
+    """How many of the ascending ``cuts`` are at most ``value``, by a search in two steps of about sqrt(len(cuts))."""
+    step = math.isqrt(len(cuts)) + 1
+
+    def fine(passed: Column) -> Column:
+        before = (F.greatest(passed, F.lit(1)) - 1) * step
+        return before + F.size(F.filter(F.slice(_numbers(cuts), before + 1, F.lit(step)), lambda cut: cut <= value))
+
+    return _let(F.size(F.filter(_numbers(cuts[::step]), lambda cut: cut <= value)), fine)
+
+
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Add the values of ``columns`` in the next row by ``doc_id`` as ``next_...``; the first row follows the last.
 
@@ -84,13 +116,12 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     shares = [i / ranges for i in range(1, ranges)]
     least, cuts = rows.agg(F.min("_id"), F.percentile_approx("_id", F.array(*map(F.lit, shares)), F.lit(20 * ranges))).first()
     cuts = sorted({c for c in cuts or [] if c > least})
-    starts = F.array(*map(F.lit, cuts)).cast("array<bigint>")
-    own = F.size(F.filter(starts, lambda start: start <= F.col("_id")))
+    own = _range_of(F.col("_id"), cuts)
     places = F.array_compact(F.array(
-        F.struct(own.alias("range"), F.lit(0).alias("copy")),
-        F.when(F.array_contains(starts, F.col("_id")), F.struct((own - 1).alias("range"), F.lit(1).alias("copy"))),
+        F.struct(F.col("_range").alias("range"), F.lit(0).alias("copy")),
+        F.when(F.get(_numbers(cuts), F.col("_range") - 1) == F.col("_id"), F.struct((F.col("_range") - 1).alias("range"), F.lit(1).alias("copy"))),
         F.when(F.col("_id") == F.lit(least).cast("bigint"), F.struct(F.lit(len(cuts)).alias("range"), F.lit(2).alias("copy")))))
-    dealt = rows.select("*", F.inline(places))
+    dealt = rows.withColumn("_range", own).select("*", F.inline(places)).drop("_range")
     order = Window.partitionBy("range").orderBy("copy", "_id", F.xxhash64("text"))
     return (dealt.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
             .where("copy = 0").drop("_id", "range", "copy"))
