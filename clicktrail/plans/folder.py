@@ -313,6 +313,10 @@ def last_touch_revenue(spark, data_dir):
     return rp.last_touch_revenue(events_at(spark, data_dir))
 
 
+def attribute_conversions_job(spark, data_dir):
+    return jobs.attribute_conversions_job(spark, os.path.join(data_dir, "web_events.parquet"), "clicktrail.attributed_conversions")
+
+
 # Jobs on cleaned events
 
 def clean_events_job(spark, data_dir):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktrail.operators import affinity as af
-from clicktrail.operators import cleaning, demand
+from clicktrail.operators import attribution, cleaning, demand
 from clicktrail.operators import funnel as fn
 from clicktrail.operators import generate as gen
 from clicktrail.operators import model as md
@@ -162,6 +162,14 @@ def purchase_propensity_job(spark: SparkSession, events_source: str, products_so
     return spark.table(output_table)
 
 
+def attribute_conversions_job(spark: SparkSession, events_source: str, output_table: str,
+                              inactivity_minutes: int = DEFAULT_TIMEOUT_MINUTES) -> DataFrame:
+    """Replace ``output_table`` with each traffic source's part of the conversions and their revenue."""
+    sessions = ss.sessionize(read_events(spark, events_source), inactivity_minutes)
+    write_table(attribution.attribute_conversions(sessions), output_table)
+    return spark.table(output_table)
+
+
 def setup_event_tables(spark: SparkSession, database: str, anchor: dt.datetime,
                        n_products: int = 200, n_bursts: int = 6000, users: int = 1000,
                        days: int = 30) -> DataFrame:
