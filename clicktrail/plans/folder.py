@@ -317,6 +317,11 @@ def attribute_conversions_job(spark, data_dir):
     return jobs.attribute_conversions_job(spark, os.path.join(data_dir, "web_events.parquet"), "clicktrail.attributed_conversions")
 
 
+def select_purchase_model_job(spark, data_dir):
+    return jobs.select_purchase_model_job(spark, os.path.join(data_dir, "web_events.parquet"),
+                                          os.path.join(data_dir, "products.parquet"), shared_dir(spark, "models"))
+
+
 # Jobs on cleaned events
 
 def clean_events_job(spark, data_dir):

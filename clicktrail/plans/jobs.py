@@ -18,6 +18,7 @@ from clicktrail.operators import attribution, cleaning, demand
 from clicktrail.operators import funnel as fn
 from clicktrail.operators import generate as gen
 from clicktrail.operators import model as md
+from clicktrail.operators import model_selection as ms
 from clicktrail.operators import profile as pf
 from clicktrail.operators import propensity as pp
 from clicktrail.operators import recommend
@@ -162,6 +163,26 @@ def purchase_propensity_job(spark: SparkSession, events_source: str, products_so
     return spark.table(output_table)
 
 
+def select_purchase_model_job(spark: SparkSession, events_source: str, products_source: str, model_root: str,
+                              model_name: str = md.DEFAULT_MODEL_NAME, version: str = md.DEFAULT_VERSION) -> DataFrame:
+    """Compare purchase-amount models, store the best one, fitted on all rows, and return the comparison.
+
+    The stored term of a model by price is ``price``. An existing version
+    raises ``FileExistsError`` before any work is done.
+    """
+    if md.version_exists(spark, model_root, model_name, version):
+        raise FileExistsError(f"model {model_name} {version} already exists")
+    rows = ms.selection_set(read_events(spark, events_source), read_products(spark, products_source))
+    moments = ms.fold_moments(rows)
+    compared = ms.compare_models(moments)
+    features, alpha = next((name, alpha) for name, alpha, *_, chosen in compared if chosen)
+    best = md.ridge_from_moments(ms.merged(list(moments[features].values())), alpha)
+    term = F.when(F.col("term") == "product_id", features).otherwise(F.col("term"))
+    coefficients = best.coefficients(spark).withColumn("term", term).withColumn("alpha", F.lit(alpha))
+    md.store_version(coefficients, model_root, model_name, version, rows.select(features, "category", "revenue"))
+    return spark.createDataFrame(compared, "features string, alpha double, rmse double, r2 double, chosen boolean")
+
+
 def attribute_conversions_job(spark: SparkSession, events_source: str, output_table: str,
                               inactivity_minutes: int = DEFAULT_TIMEOUT_MINUTES) -> DataFrame:
     """Replace ``output_table`` with each traffic source's part of the conversions and their revenue."""
