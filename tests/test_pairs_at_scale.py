@@ -37,3 +37,10 @@ def test_pairs_are_counted_without_a_shuffle_of_pairs(events, size):
     found = af.product_cooccurrence(af.user_products(events), max_chunk=size)
     assert {(r.product_a, r.product_b): r.co_occurrence_count for r in found.collect()} == wanted
     assert not exchanges(found, "product_id_a", "product_id_b")
+
+
+def test_lift_and_top_partners_join_and_shuffle_no_pairs(events):
+    pairs = af.product_pairs(events, ordered=False)
+    assert not exchanges(pairs, "product_a") and "Join" not in pairs._jdf.queryExecution().executedPlan().toString()
+    plan = af.top_pairs_per_product(pairs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 2  # one counts the pairs, one keeps the best before the shuffle
