@@ -44,3 +44,9 @@ def test_lift_and_top_partners_join_and_shuffle_no_pairs(events):
     assert not exchanges(pairs, "product_a") and "Join" not in pairs._jdf.queryExecution().executedPlan().toString()
     plan = af.top_pairs_per_product(pairs)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("MapInArrow") == 2  # one counts the pairs, one keeps the best before the shuffle
+
+
+def test_recommendations_do_not_shuffle_scores_of_all_candidates(spark, events):
+    bought = events.replace("product_view", "purchase", "event_type")
+    products = spark.createDataFrame([(p,) for p in range(50)], "product_id bigint")
+    assert not exchanges(recommend.recommend_products(bought, products), "user_id", "candidate", "hashpartitioning(user_id")
