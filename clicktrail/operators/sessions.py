@@ -252,41 +252,30 @@ def session_timeout_sweep(events: DataFrame, timeouts: Sequence[int] = (5, 10, 1
     """Sessions, conversions and mean events per session under several timeouts.
 
     The blocks are built and ordered once; one window computes the session
-    number for every timeout at the same time, and a single aggregation over
-    (timeout, user, session) follows.
+    number for every timeout at the same time. A session is counted at the
+    block that opens it and a conversion at the session's first purchase, so
+    the blocks are summed up as they come and never grouped by session.
     """
     for t in timeouts:
         _check(t, gap_mode)
     w = Window.partitionBy("user_id").orderBy("block")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
     blocks = minute_blocks(events).withColumn("prev_last", F.lag("last_ts").over(w))
-    for t in timeouts:
-        opens = _starts_session(F.col("prev_last"), F.col("first_ts"), t, gap_mode)
-        blocks = blocks.withColumn(f"k_{int(t)}", F.sum(opens).over(running))
-    per_timeout = F.array(*[
-        F.struct(F.lit(int(t)).alias("timeout_minutes"), F.col(f"k_{int(t)}").alias("k"))
-        for t in timeouts
-    ])
-    exploded = blocks.select("user_id", "total_events", "purchases", F.inline(per_timeout))
-    sessions = exploded.groupBy("timeout_minutes", "user_id", "k").agg(
-        F.sum("total_events").alias("total_events"),
-        (F.sum("purchases") > 0).alias("converted"),
-    )
-    per_timeout_totals = sessions.groupBy("timeout_minutes").agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.count_if("converted").alias("converted_sessions"),
-        F.sum("total_events").alias("events"),
-    )
-    # One zero row per timeout, so every timeout is reported even without sessions.
-    zeros = events.sparkSession.createDataFrame(
-        [(int(t), 0, 0, 0) for t in timeouts],
-        "timeout_minutes int, sessions bigint, converted_sessions bigint, events bigint")
+    bought = F.col("purchases") > 0
+    opens = {int(t): _starts_session(F.col("prev_last"), F.col("first_ts"), t, gap_mode) for t in timeouts}
+    blocks = blocks.select("total_events", "purchases", "user_id", "block", *[
+        column for t, first in opens.items() for column in (first.alias(f"opens_{t}"), F.sum(first).over(running).alias(f"k_{t}"))])
+    blocks = blocks.select("total_events", "purchases", *[f"opens_{t}" for t in opens], *[f"k_{t}" for t in opens], *[
+        F.max(F.when(bought, F.col(f"k_{t}"))).over(earlier).alias(f"converted_{t}") for t in opens])
+    totals = blocks.agg(F.coalesce(F.sum("total_events"), F.lit(0)).alias("events"), *[
+        column for t in opens for column in (
+            F.coalesce(F.sum(f"opens_{t}"), F.lit(0)).alias(f"sessions_{t}"),
+            F.count_if(bought & (F.col(f"k_{t}") > F.coalesce(f"converted_{t}", F.lit(0)))).alias(f"conversions_{t}"))])
     return (
-        per_timeout_totals.unionByName(zeros)
-        .groupBy("timeout_minutes").agg(
-            F.sum("sessions").alias("sessions"),
-            F.sum("converted_sessions").alias("converted_sessions"),
-            F.sum("events").alias("events"))
+        totals.select("events", F.inline(F.array(*[
+            F.struct(F.lit(t).alias("timeout_minutes"), F.col(f"sessions_{t}").alias("sessions"),
+                     F.col(f"conversions_{t}").alias("converted_sessions")) for t in opens])))
         .select("timeout_minutes", "sessions", "converted_sessions",
                 F.try_divide(F.col("events").cast("double"), F.col("sessions")).alias("avg_events_per_session"))
     )

@@ -50,3 +50,9 @@ def test_recommendations_do_not_shuffle_scores_of_all_candidates(spark, events):
     bought = events.replace("product_view", "purchase", "event_type")
     products = spark.createDataFrame([(p,) for p in range(50)], "product_id bigint")
     assert not exchanges(recommend.recommend_products(bought, products), "user_id", "candidate", "hashpartitioning(user_id")
+
+
+def test_timeout_sweep_does_not_group_by_session(events):
+    swept = ss.session_timeout_sweep(events, (5, 30))
+    assert [r.sessions for r in swept.orderBy("timeout_minutes").collect()] == [14, 14]
+    assert "keys=[timeout_minutes" not in swept._jdf.queryExecution().executedPlan().toString()
