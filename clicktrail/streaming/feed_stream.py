@@ -65,6 +65,8 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _write_batch(df: DataFrame, path: str, *partitions: str) -> None:
+    """Replace the partitions that ``df`` has. Every task writes a file for each partition it has rows of,
+    so rows of many partitions should come repartitioned by them."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).parquet(path))
 
@@ -201,7 +203,7 @@ def funnel_batch(spark: SparkSession, batch: DataFrame, batch_id: int, loaded_ev
               .agg(*[F.max(c).alias(c) for c in ("reached_page_view", "reached_product_view",
                                                  "reached_add_to_cart", "reached_purchase")])
               .checkpoint(eager=True))
-    _write_batch(merged, visits_path, "event_date")
+    _write_batch(merged.repartition("event_date"), visits_path, "event_date")
 
 
 def stream_funnel(spark: SparkSession, stream: DataFrame, loaded_events: DataFrame,
@@ -236,13 +238,14 @@ def sessions_batch(spark: SparkSession, batch: DataFrame, batch_id: int, loaded_
     blocks = (ss.minute_blocks(events)
               .withColumn("user_bucket", _bucket(buckets))
               .withColumn("ingest_batch", F.lit(batch_id).cast("bigint")))
-    _write_batch(blocks, blocks_path, "user_bucket", "ingest_batch")
-    touched = blocks.select("user_bucket").distinct()
-    stored = _read_or_empty(spark, blocks_path, _BLOCK_SCHEMA).join(touched, "user_bucket", "left_semi")
+    _write_batch(blocks.repartition("user_bucket"), blocks_path, "user_bucket", "ingest_batch")
+    written = _read_or_empty(spark, blocks_path, _BLOCK_SCHEMA)
+    touched = written.where(F.col("ingest_batch") == batch_id).select("user_bucket").distinct()
+    stored = written.join(touched, "user_bucket", "left_semi")
     sessions = (ss.sessions_from_blocks(ss.combine_blocks(stored.drop("user_bucket", "ingest_batch")),
                                         inactivity_minutes)
                 .withColumn("user_bucket", _bucket(buckets)))
-    _write_batch(sessions, sessions_path, "user_bucket")
+    _write_batch(sessions.repartition("user_bucket"), sessions_path, "user_bucket")
 
 
 def stream_sessionize(spark: SparkSession, stream: DataFrame, loaded_events: DataFrame,
@@ -276,7 +279,7 @@ def cart_reminders_batch(spark: SparkSession, batch: DataFrame, batch_id: int, l
     events = accept_batch(spark, batch, batch_id, loaded_events, state)
     number = F.lit(batch_id).cast("bigint")
     minutes = carts.cart_minutes(events).withColumn("user_bucket", _bucket(buckets)).withColumn("ingest_batch", number)
-    _write_batch(minutes, state.path("carts"), "user_bucket", "ingest_batch")
+    _write_batch(minutes.repartition("user_bucket"), state.path("carts"), "user_bucket", "ingest_batch")
     stored = _read_or_empty(spark, state.path("carts"), _CART_SCHEMA).where(F.col("ingest_batch") <= batch_id)
     users = stored.where(F.col("ingest_batch") == batch_id).select("user_bucket", "user_id").distinct()
     theirs = stored.join(users, ["user_bucket", "user_id"], "left_semi")

@@ -56,3 +56,16 @@ def test_timeout_sweep_does_not_group_by_session(events):
     swept = ss.session_timeout_sweep(events, (5, 30))
     assert [r.sessions for r in swept.orderBy("timeout_minutes").collect()] == [14, 14]
     assert "keys=[timeout_minutes" not in swept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stream_writes_one_file_for_each_bucket(spark, tmp_path):
+    state, data = fs.FeedState(str(tmp_path)), sf_dir("odd")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would join the few rows here into one task
+    try:
+        fs.sessions_batch(spark, feed_at(spark, data), 0, events_at(spark, data), state, buckets=4)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    for name in ("blocks", "sessions"):
+        files = [f.parent for f in tmp_path.glob(f"{name}/**/*.parquet")]
+        assert files and len(files) == len(set(files))
