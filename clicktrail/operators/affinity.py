@@ -37,10 +37,11 @@ MIN_CHUNKS = 8
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there (eager)."""
+    """Write ``df`` once, as Parquet, to the shared checkpoint folder and read it from there (eager)."""
     from clicktrail.sources.tables import shared_dir
-    shared_dir(df.sparkSession)  # makes sure a checkpoint folder is set
-    return df.checkpoint(eager=True)
+    path = shared_dir(df.sparkSession, "materialized")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def user_products(events: DataFrame) -> DataFrame:
