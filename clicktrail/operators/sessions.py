@@ -115,7 +115,9 @@ def combine_blocks(blocks: DataFrame) -> DataFrame:
 def sessions_from_blocks(blocks: DataFrame, inactivity_minutes: int = DEFAULT_TIMEOUT_MINUTES,
                          gap_mode: str = "boundary") -> DataFrame:
     """Sessions from complete minute blocks (one row per user and minute tick)."""
-    numbered = number_blocks(blocks, inactivity_minutes, gap_mode)
+    # Blocks of one user start at different times, so their event ids never decide and need no shuffle.
+    touch = F.struct("touch.event_timestamp", "touch.device", "touch.traffic_source")
+    numbered = number_blocks(blocks.withColumn("touch", touch), inactivity_minutes, gap_mode)
     sessions = numbered.groupBy("user_id", "k").agg(
         F.min("first_ts").alias("session_start"),
         F.max("last_ts").alias("session_end"),

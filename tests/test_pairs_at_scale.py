@@ -69,3 +69,11 @@ def test_stream_writes_one_file_for_each_bucket(spark, tmp_path):
     for name in ("blocks", "sessions"):
         files = [f.parent for f in tmp_path.glob(f"{name}/**/*.parquet")]
         assert files and len(files) == len(set(files))
+
+
+def test_session_shuffle_leaves_event_ids_behind(events):
+    blocks = ss.minute_blocks(events).localCheckpoint()
+    plan = ss.sessions_from_blocks(blocks)._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Window":
+        plan = plan.children().head()
+    assert "event_id" not in plan.schema().catalogString() and "traffic_source" in plan.schema().catalogString()
